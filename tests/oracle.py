@@ -27,7 +27,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return "null"
     if isinstance(v, float):
         if math.isnan(v):
