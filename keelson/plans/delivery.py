@@ -75,10 +75,13 @@ def label_summary(orders: DataFrame, keys: tuple[str, ...], title: bool = True)
     output, and a second small aggregate merges raw spellings that clean to
     the same label.
     """
-    raw = orders.groupBy(*keys).agg(*_measures())
-    cleaned = raw.withColumns({k: clean_label(k, title) for k in keys})
+    # A cleaned label is null exactly when the raw one is, so the null filter
+    # runs on the raw column and never makes Spark clean labels row by row.
+    present = orders
     for k in keys:
-        cleaned = cleaned.where(F.col(k).isNotNull())
+        present = present.where(F.col(k).isNotNull())
+    raw = present.groupBy(*keys).agg(*_measures())
+    cleaned = raw.withColumns({k: clean_label(k, title) for k in keys})
     return cleaned.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _SUMMED])
 
 
@@ -240,11 +243,10 @@ def _time_spread(orders: DataFrame, key: str) -> DataFrame:
     integers, so the histogram is tiny and the label cleaning runs on it.
     """
     hist = (
-        orders.where(F.col("delivery_minutes").isNotNull())
+        orders.where(F.col("delivery_minutes").isNotNull() & F.col(key).isNotNull())
         .groupBy(key, "delivery_minutes")
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn(key, clean_label(key))
-        .where(F.col(key).isNotNull())
         .groupBy(key, "delivery_minutes")
         .agg(F.sum("_n").alias("_n"))
     )
@@ -315,9 +317,9 @@ def unique_customers(orders: DataFrame) -> DataFrame:
 
 def value_quantiles_approx(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate deciles of order value and delivery minutes per cleaned platform."""
-    cleaned = orders.select(
+    cleaned = orders.where(F.col("platform").isNotNull()).select(
         clean_label("platform").alias("platform"), "order_value", "delivery_minutes"
-    ).where(F.col("platform").isNotNull())
+    )
     probs = [round(0.1 * i, 1) for i in range(1, 10)]
     out = approx_quantiles_long(cleaned, ["platform"], ["order_value", "delivery_minutes"], probs, accuracy)
     return out.select("platform", "measure", "p", F.col("value").cast("bigint").alias("value"))
@@ -331,11 +333,11 @@ def customer_count_approx(orders: DataFrame, lg_k: int = 14) -> DataFrame:
     the same platform are unioned. Relative error is about 1.04 / sqrt(2^lg_k).
     """
     sketches = (
-        orders.withColumn("month", F.trunc(F.col("ordered_at").cast("date"), "month"))
+        orders.where(F.col("platform").isNotNull())
+        .withColumn("month", F.trunc(F.col("ordered_at").cast("date"), "month"))
         .groupBy("platform", "month")
         .agg(F.hll_sketch_agg("customer_id", lg_k).alias("_s"))
         .withColumn("platform", clean_label("platform"))
-        .where(F.col("platform").isNotNull())
     )
     return sketches.groupBy("platform", "month").agg(
         F.hll_sketch_estimate(F.hll_union_agg("_s", True)).alias("customers")
