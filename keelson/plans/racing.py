@@ -137,10 +137,12 @@ def lap_telemetry(laps: DataFrame, car: DataFrame, positions: DataFrame) -> Data
     """Aligned position, speed and gear samples of each driver's fastest lap per session."""
     fast = driver_fastest_laps(laps).select(*LAP, "lap_start_time_us", "time_us")
     bounds = F.col("session_time_us").between(F.col("lap_start_time_us"), F.col("time_us"))
-    c = car.select(*DRIVER, "session_time_us", "speed", "n_gear").distinct()
-    p = positions.select(*DRIVER, "session_time_us", "x", "y").distinct()
-    c_in = c.join(fast, DRIVER).where(bounds).drop("lap_start_time_us", "time_us")
-    p_in = p.join(fast, DRIVER).where(bounds).drop("lap_start_time_us", "time_us")
+    # Exact repeats share a lap, so samples are de-duplicated after the join
+    # keeps only those inside a fastest lap: the shuffle carries those alone.
+    c = car.select(*DRIVER, "session_time_us", "speed", "n_gear")
+    p = positions.select(*DRIVER, "session_time_us", "x", "y")
+    c_in = c.join(fast, DRIVER).where(bounds).drop("lap_start_time_us", "time_us").distinct()
+    p_in = p.join(fast, DRIVER).where(bounds).drop("lap_start_time_us", "time_us").distinct()
     aligned = align_two_clocks(
         c_in, p_in, LAP, "session_time_us", "car", "pos",
         a_linear=["speed"], a_carried=["n_gear"], b_linear=["x", "y"],
