@@ -49,15 +49,11 @@ def pair_support(df: DataFrame, basket: str, item: str, min_count: int = 2) -> D
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_count)
     )
-    # One row, so broadcasting it is safe whatever the data size.
-    total = df.agg(F.count_distinct(basket).alias("_n")).withColumn("_one", F.lit(1))
-    return (
-        pairs.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .select(
-            "item_a",
-            "item_b",
-            F.col("orders").cast("bigint").alias("orders"),
-            F.try_divide(F.col("orders").cast("double"), F.col("_n").cast("double")).alias("support"),
-        )
+    # The number of baskets is a scalar subquery: computed once, no join.
+    total = df.agg(F.count_distinct(basket)).scalar()
+    return pairs.select(
+        "item_a",
+        "item_b",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.try_divide(F.col("orders").cast("double"), total.cast("double")).alias("support"),
     )
