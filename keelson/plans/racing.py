@@ -191,18 +191,35 @@ def telemetry_quality(car: DataFrame) -> DataFrame:
         F.min("session_time_us").alias("first_us"),
         F.max("session_time_us").alias("last_us"),
     )
-    times = car.select(*DRIVER, "session_time_us").distinct()
-    w = Window.partitionBy(*DRIVER).orderBy("session_time_us")
-    gaps = (
-        times.withColumn("_gap", F.col("session_time_us") - F.lag("session_time_us").over(w))
-        .groupBy(*DRIVER)
-        .agg(F.max("_gap").alias("max_gap_us"))
-    )
+    gaps = longest_gap(car.select(*DRIVER, "session_time_us").distinct(), DRIVER, "session_time_us")
     return counts.join(gaps, DRIVER, "left").select(
         *DRIVER, "rows", "repeats", "null_rpm", "max_gap_us", "first_us", "last_us"
     )
 
 
+def longest_gap(times: DataFrame, keys: list[str], t: str, chunk: int = 60_000_000) -> DataFrame:
+    """Largest difference between consecutive distinct times per key, as ``max_gap_us``.
+
+    The timeline of a key is cut into chunks of ``chunk`` microseconds: gaps
+    inside a chunk come from a window per (key, chunk), gaps across chunks from
+    a window over one summary row per chunk. No window holds more than one
+    chunk of samples, however many samples one key has.
+    """
+    c = F.floor(F.col(t) / F.lit(chunk)).cast("bigint").alias("_chunk")
+    inner_w = Window.partitionBy(*keys, "_chunk").orderBy(t)
+    per_chunk = (
+        times.select(*keys, t, c)
+        .withColumn("_gap", F.col(t) - F.lag(t).over(inner_w))
+        .groupBy(*keys, "_chunk")
+        .agg(F.max("_gap").alias("_inner"), F.min(t).alias("_first"), F.max(t).alias("_last"))
+    )
+    chunk_w = Window.partitionBy(*keys).orderBy("_chunk")
+    across = per_chunk.withColumn("_cross", F.lead("_first").over(chunk_w) - F.col("_last"))
+    return across.groupBy(*keys).agg(
+        F.greatest(F.max("_inner"), F.max("_cross")).alias("max_gap_us")
+    )
+
+
 def speed_quantiles_approx(car: DataFrame, accuracy: int = 10_000) -> DataFrame:
     distinct = car.distinct()
     exact = distinct.groupBy(*DRIVER).agg(

@@ -103,3 +103,14 @@ def test_speed_quantiles_within_rank_error(spark, sf001):
             lo = sum(x < v for x in vals)
             hi = sum(x <= v for x in vals)
             assert v in vals and lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_longest_gap_spans_chunks_and_single_time_is_null(spark):
+    rows = [("a", 0), ("a", 10), ("a", 200_000_000), ("a", 200_000_005), ("b", 7)]
+    df = spark.createDataFrame(rows, "k string, t bigint")
+    got = {r.k: r.max_gap_us for r in r_gap(df).collect()}
+    assert got == {"a": 199_999_990, "b": None}
+
+
+def r_gap(df):
+    return r.longest_gap(df, ["k"], "t")
