@@ -48,9 +48,14 @@ def _quarantine(batch: DataFrame, out: str, epoch: int) -> None:
     bad.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
 
 
+COMPACT_EVERY = 50
+
+
 def upsert_batch(out: str, batch: DataFrame, epoch: int) -> None:
     _quarantine(batch, out, epoch)
-    order_table(out).append(batch.where(F.col("order_id").isNotNull()), epoch)
+    table = order_table(out)
+    table.append(batch.where(F.col("order_id").isNotNull()), epoch)
+    table.maybe_compact(batch.sparkSession, epoch, COMPACT_EVERY)
 
 
 def hour_totals(orders: DataFrame) -> DataFrame:
@@ -83,7 +88,9 @@ def hourly_batch(out: str, batch: DataFrame, epoch: int) -> None:
         F.coalesce(F.col("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
         F.coalesce(F.col("delayed"), F.lit(0)).cast("bigint").alias("delayed"),
     )
-    hourly_table(out).append(totals, epoch)
+    hourly = hourly_table(out)
+    hourly.append(totals, epoch)
+    hourly.maybe_compact(spark, epoch, COMPACT_EVERY)
     touched.unpersist()
 
 

@@ -39,6 +39,11 @@ class KeyedTable:
         winners = keep_first(rows, self.keys, self.order) if self.order else rows
         winners.write.mode("overwrite").parquet(f"{self.path}/changes/epoch={epoch}")
 
+    def maybe_compact(self, spark: SparkSession, epoch: int, every: int) -> None:
+        """Compact after every ``every``-th epoch, so reads see at most ``every`` change sets."""
+        if every > 0 and epoch > 0 and epoch % every == 0:
+            self.compact(spark, epoch)
+
     def compact(self, spark: SparkSession, epoch: int) -> None:
         """Write the table as of ``epoch`` as a new base snapshot."""
         current = self.read(spark, up_to=epoch, base_below=epoch)

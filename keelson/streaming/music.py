@@ -25,6 +25,9 @@ REPLY_SCHEMA = StructType(
 )
 
 
+COMPACT_EVERY = 50
+
+
 def reply_table(out: str) -> KeyedTable:
     return KeyedTable(
         f"{out}/replies", REQUEST, [F.col("fetched_at").desc_nulls_last(), F.col("response_id").desc()], REPLY_SCHEMA
@@ -34,7 +37,9 @@ def reply_table(out: str) -> KeyedTable:
 def reply_batch(out: str, batch: DataFrame, epoch: int) -> None:
     tagged = validate(batch).persist()
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
-    reply_table(out).append(tagged.where(F.col("reason").isNull()), epoch)
+    table = reply_table(out)
+    table.append(tagged.where(F.col("reason").isNull()), epoch)
+    table.maybe_compact(batch.sparkSession, epoch, COMPACT_EVERY)
     tagged.unpersist()
 
 

@@ -33,6 +33,9 @@ MINUTE_SCHEMA = StructType(
 )
 
 
+COMPACT_EVERY = 50
+
+
 def minute_table(out: str) -> KeyedTable:
     return KeyedTable(f"{out}/minutes", MINUTE_KEYS, [], MINUTE_SCHEMA)
 
@@ -64,7 +67,9 @@ def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
     touched = batch.select(*DRIVER, _minute()).distinct()
     log = _log(spark, out, epoch).withColumn("minute", _minute())
     affected = log.join(touched, MINUTE_KEYS, "left_semi").drop("minute").distinct()
-    minute_table(out).append(minute_totals(affected), epoch)
+    table = minute_table(out)
+    table.append(minute_totals(affected), epoch)
+    table.maybe_compact(spark, epoch, COMPACT_EVERY)
 
 
 def run_minutes(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:

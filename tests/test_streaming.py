@@ -90,3 +90,14 @@ def test_compaction_keeps_the_table(spark, odd, tmp_path):
     delivery.order_table(out).compact(spark, 0)
     delivery.upsert_batch(out, halves[1], 1)
     assert_matches_sql(delivery.order_table(out).read(spark), odd, delivery.UPSERT_STREAM_SQL)
+
+
+def test_periodic_compaction_during_a_stream(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(delivery, "COMPACT_EVERY", 2)
+    folders = _land(spark, odd, "delivery_orders", str(tmp_path / "split"), 5, "ingested_at")
+    root = str(tmp_path / "landing")
+    _move_in(folders, os.path.join(root, "delivery_orders.parquet"))
+    out = str(tmp_path / "out")
+    result = delivery.run_upsert(spark, root, out, max_files=1)
+    assert os.path.isdir(os.path.join(out, "orders", "base"))
+    assert_matches_sql(result, odd, delivery.UPSERT_STREAM_SQL)
