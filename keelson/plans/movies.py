@@ -40,7 +40,7 @@ DROPPED = [
 ]
 KEPT = [f.name for f in FILMS.fields if f.name not in DROPPED]
 
-# Lead actors compared in the source analysis.
+# Lead actors compared by default.
 DEFAULT_ACTORS = ["Meryl Streep", "Leonardo DiCaprio", "Brad Pitt"]
 
 
