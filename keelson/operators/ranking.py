@@ -53,3 +53,24 @@ def first_appearance_number(
     firsts = df.groupBy(*groups, item).agg(first_seen.alias("_first"))
     w = Window.partitionBy(*groups).orderBy(F.col("_first").asc_nulls_last(), F.col(item))
     return firsts.withColumn(col, F.row_number().over(w)).drop("_first")
+
+
+def sort_spec(keys: Sequence[tuple[str, bool]], reverse: bool = False) -> list[Column]:
+    """Sort columns from (name, ascending) pairs, nulls last; ``reverse`` flips all of it."""
+    out = []
+    for name, ascending in keys:
+        c = F.col(name)
+        if ascending != reverse:
+            out.append(c.asc_nulls_first() if reverse else c.asc_nulls_last())
+        else:
+            out.append(c.desc_nulls_first() if reverse else c.desc_nulls_last())
+    return out
+
+
+def last_k(df: DataFrame, k: int, keys: Sequence[tuple[str, bool]]) -> DataFrame:
+    """The last ``k`` rows in the order given by (name, ascending) pairs, in that order.
+
+    Sorting in reverse and taking the first k keeps the work a per-partition
+    top-k; ``DataFrame.tail`` would bring rows to the driver instead.
+    """
+    return df.orderBy(*sort_spec(keys, reverse=True)).limit(k).orderBy(*sort_spec(keys))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from keelson.functions import exact_mean, percent, round_half_even, split_literal
 from keelson.operators.dedupe import distinct_with_counts
 from keelson.operators.profiling import column_profile, row_null_count
-from keelson.operators.ranking import top_k, top_k_ranked
+from keelson.operators.ranking import last_k, top_k, top_k_ranked
+from keelson.operators.sets import drop_columns
 from keelson.operators.statistics import exact_quantiles, linear_fit
 from keelson.plans.sqltext import exact_mean_sql, round2_sql
 from keelson.session import run_dir
@@ -55,7 +56,7 @@ def read_films(spark: SparkSession, root: str) -> DataFrame:
 
 def clean(raw: DataFrame, drop_if_null: Sequence[str] = ("gross", "budget")) -> DataFrame:
     return (
-        raw.drop(*DROPPED)
+        drop_columns(raw, DROPPED)
         .na.drop(how="any", subset=list(drop_if_null))
         .na.fill({"language": "English"})
         .select(*KEPT)
@@ -155,6 +156,11 @@ def top_rated(p: DataFrame, votes_above: int = 25000, k: int = 250) -> DataFrame
     )
 
 
+def top_rated_tail(p: DataFrame, n: int = 10, votes_above: int = 25000, k: int = 250) -> DataFrame:
+    """The last ``n`` rows of the top-rated list, by rank."""
+    return last_k(top_rated(p, votes_above, k), n, [("rank", True)])
+
+
 def top_foreign(p: DataFrame, language: str = "English") -> DataFrame:
     """Top-rated rows not in ``language`` (null kept), with their top-rated rank."""
     return top_rated(p).where(~F.col("language").eqNullSafe(F.lit(language))).drop("imdb_score")
@@ -285,6 +291,10 @@ def run_top_rated(spark: SparkSession, root: str) -> DataFrame:
     return top_rated(_priced(spark, root))
 
 
+def run_top_rated_tail(spark: SparkSession, root: str) -> DataFrame:
+    return top_rated_tail(_priced(spark, root))
+
+
 def run_top_foreign(spark: SparkSession, root: str) -> DataFrame:
     return top_foreign(_priced(spark, root))
 
@@ -388,6 +398,10 @@ SELECT row_number() OVER (ORDER BY {_TOP_RATED_ORDER})::INTEGER AS rank,
 FROM {_PRICED} WHERE num_voted_users > 25000 ORDER BY {_TOP_RATED_ORDER} LIMIT 250
 """
 
+TOP_RATED_TAIL_SQL = f"""
+SELECT * FROM ({TOP_RATED_SQL}) ORDER BY rank DESC LIMIT 10
+"""
+
 TOP_FOREIGN_SQL = f"""
 SELECT rank, movie_title, title_year, language, director_name, num_voted_users
 FROM ({TOP_RATED_SQL}) WHERE language IS DISTINCT FROM 'English'

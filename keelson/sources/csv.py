@@ -10,6 +10,7 @@ and quotes survive the round trip.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The parser reports an unquoted empty field as the null marker; with a marker
@@ -53,3 +54,37 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
+
+
+def read_headed_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    encoding: str = "UTF-8",
+    null_tokens: dict[str, list[str]] | None = None,
+) -> DataFrame:
+    """Scan headed CSV text files, such as exports of a spreadsheet.
+
+    Quotes are doubled inside quoted fields. With ``schema`` the columns are
+    read as declared; without it the types are inferred (one extra pass over
+    the files, so declare a schema for large inputs). ``encoding`` reads, for
+    example, Latin-1 files ('ISO-8859-1'). ``null_tokens`` maps a column to
+    texts that mean missing there, such as 'NULL'; a token is applied only to
+    the columns named, since the same text can be a value elsewhere.
+    """
+    reader = (
+        spark.read.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("encoding", encoding)
+    )
+    if schema is not None:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", "true")
+    df = reader.csv(path)
+    for column, tokens in (null_tokens or {}).items():
+        c = F.col(column)
+        df = df.withColumn(column, F.when(c.isin(tokens), F.lit(None).cast(df.schema[column].dataType)).otherwise(c))
+    return df

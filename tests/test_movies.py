@@ -95,3 +95,9 @@ def test_profit_fit_constant_budget_gives_null_r2(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 5.0)], "budget double, profit double")
     r = m.profit_fit(df).collect()[0]
     assert r.n == 3 and r.r2 is None and r.slope is None
+
+
+def test_top_rated_tail_matches_sql(spark, sf001):
+    assert_matches_sql(m.run_top_rated_tail(spark, sf001), sf001, m.TOP_RATED_TAIL_SQL)
+    ranks = [r.rank for r in m.run_top_rated_tail(spark, sf001).collect()]
+    assert ranks == sorted(ranks) and len(ranks) <= 10
