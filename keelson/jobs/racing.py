@@ -33,15 +33,20 @@ def with_validity(df: DataFrame, events: DataFrame) -> DataFrame:
     return joined.withColumn("valid", valid).drop("event_format")
 
 
-def session_index(laps: DataFrame, car: DataFrame, positions: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per session key present in any timing table, from one union and one aggregate."""
+def session_index(
+    laps: DataFrame, car: DataFrame, positions: DataFrame, events: DataFrame, car_distinct: bool = False
+) -> DataFrame:
+    """One row per session key present in any timing table, from one union and one aggregate.
+
+    ``car_distinct`` says the car samples are already free of exact repeats.
+    """
     null_l = F.lit(None).cast("bigint")
     null_t = F.lit(None).cast("timestamp_ntz")
     lap_part = laps.groupBy(*SESSION).agg(
         F.count_distinct("driver").alias("drivers"), F.count(F.lit(1)).alias("laps")
     ).select(*SESSION, "drivers", "laps", null_l.alias("car_samples"), null_l.alias("positions"),
              null_t.alias("first_sample"), null_t.alias("last_sample"))
-    car_part = car.distinct().groupBy(*SESSION).agg(
+    car_part = (car if car_distinct else car.distinct()).groupBy(*SESSION).agg(
         F.count(F.lit(1)).alias("car_samples"), F.min("sample_time").alias("first_sample"),
         F.max("sample_time").alias("last_sample"),
     ).select(*SESSION, null_l.alias("drivers"), null_l.alias("laps"), "car_samples",
@@ -66,12 +71,22 @@ def session_index(laps: DataFrame, car: DataFrame, positions: DataFrame, events:
 
 
 def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Write laps, de-duplicated car samples and positions, their quarantines and the index.
+
+    Car samples are de-duplicated once into a staged table in the output
+    folder, so the quarantine and table writes reuse that shuffle and the
+    lineage is cut there; the session index reads the staged table too.
+    """
     events = read_table(spark, root, "race_events")
-    laps = read_table(spark, root, "race_laps")
-    car = read_table(spark, root, "car_samples")
-    pos = read_table(spark, root, "car_positions")
+    staged = f"{out}/_staged/car_samples"
+    write_table(read_table(spark, root, "car_samples").distinct(), staged)
+    tables = {
+        "laps": read_table(spark, root, "race_laps"),
+        "car_samples": spark.read.parquet(staged),
+        "positions": read_table(spark, root, "car_positions"),
+    }
     paths = {}
-    for name, df in (("laps", laps), ("car_samples", car.distinct()), ("positions", pos)):
+    for name, df in tables.items():
         tagged = with_validity(df, events)
         write_table(
             tagged.where(~F.col("valid")).drop("valid").withColumn("reason", F.lit("session not in calendar format")),
@@ -82,8 +97,10 @@ def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
             tagged.where(F.col("valid")).drop("valid", "event_name"), paths[name],
             ["season", "round_number"], dynamic=True,
         )
+
     paths["sessions"] = f"{out}/sessions"
-    write_table(session_index(laps, car, pos, events), paths["sessions"])
+    index = session_index(tables["laps"], tables["car_samples"], tables["positions"], events, car_distinct=True)
+    write_table(index, paths["sessions"])
     return paths
 
 
