@@ -57,3 +57,30 @@ def pair_support(df: DataFrame, basket: str, item: str, min_count: int = 2) -> D
         F.col("orders").cast("bigint").alias("orders"),
         F.try_divide(F.col("orders").cast("double"), total.cast("double")).alias("support"),
     )
+
+
+def pair_lift(df: DataFrame, basket: str, item: str, min_count: int = 2) -> DataFrame:
+    """``pair_support`` plus each item's basket count, both confidences and the lift.
+
+    confidence_ab = baskets with both / baskets with item_a; lift = support of
+    the pair / (support of item_a x support of item_b).
+    """
+    pairs = pair_support(df, basket, item, min_count)
+    counts = df.where(F.col(item).isNotNull()).select(basket, item).distinct().groupBy(item).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    total = df.agg(F.count_distinct(basket)).scalar().cast("double")
+    a = counts.select(F.col(item).alias("item_a"), F.col("_n").alias("orders_a"))
+    b = counts.select(F.col(item).alias("item_b"), F.col("_n").alias("orders_b"))
+    both = pairs.join(a, "item_a").join(b, "item_b")
+    sa = F.col("orders_a").cast("double") / total
+    sb = F.col("orders_b").cast("double") / total
+    return both.select(
+        "item_a", "item_b", "orders",
+        F.col("orders_a").cast("bigint").alias("orders_a"),
+        F.col("orders_b").cast("bigint").alias("orders_b"),
+        "support",
+        (F.col("orders").cast("double") / F.col("orders_a")).alias("confidence_ab"),
+        (F.col("orders").cast("double") / F.col("orders_b")).alias("confidence_ba"),
+        F.try_divide(F.col("support"), sa * sb).alias("lift"),
+    )

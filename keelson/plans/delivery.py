@@ -344,6 +344,35 @@ def customer_count_approx(orders: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
+def late_arrivals(orders: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per ingestion day: records, late records, corrections and exact repeats.
+
+    late = ingested more than ``late_after_hours`` after the order time;
+    correction = a distinct record of an order that already had a record
+    ingested earlier; repeats = rows minus distinct rows of the day. The first
+    ingestion time per order is an aggregate joined back, so a very frequent
+    order is combined map-side instead of windowed in one task.
+    """
+    delay_s = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("ordered_at").cast("timestamp"))
+    first = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min("ingested_at").alias("_first")
+    )
+    distinct_rows = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = distinct_rows.join(first, "order_id", "left").withColumns(
+        {
+            "ingest_day": F.to_date("ingested_at"),
+            "_late": delay_s > F.lit(late_after_hours * 3_600_000_000),
+            "_correction": F.col("ingested_at") > F.col("_first"),
+        }
+    )
+    return tagged.groupBy("ingest_day").agg(
+        F.sum("_n").cast("bigint").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("_late"), F.col("_n"))), F.lit(0)).cast("bigint").alias("late"),
+        F.count_if(F.col("_correction")).alias("corrections"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("repeats"),
+    )
+
+
 def clean_labels_report(orders: DataFrame, title: bool = True) -> DataFrame:
     return clean_labels(orders, title)
 
@@ -444,6 +473,10 @@ def run_delayed_percent(spark: SparkSession, root: str) -> DataFrame:
     return delayed_percent(read_orders(spark, root))
 
 
+def run_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return late_arrivals(read_orders(spark, root))
+
+
 def run_clean_labels(spark: SparkSession, root: str) -> DataFrame:
     return clean_labels_report(read_orders(spark, root))
 
@@ -633,6 +666,16 @@ SELECT order_id, customer_id, {_CP} AS platform, {_CC} AS product_category, orde
 FROM delivery_orders
 """
 
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM delivery_orders GROUP BY ALL),
+     f AS (SELECT order_id, min(ingested_at) AS first_at FROM delivery_orders WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT ingested_at::DATE AS ingest_day, sum(n)::BIGINT AS records,
+  coalesce(sum(n) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ordered_at) > 24 * 3600000000), 0)::BIGINT AS late,
+  count(*) FILTER (WHERE ingested_at > first_at)::BIGINT AS corrections,
+  sum(n - 1)::BIGINT AS repeats
+FROM d LEFT JOIN f USING (order_id) GROUP BY 1
+"""
+
 UNIQUE_CUSTOMERS_SQL = """
 SELECT count(DISTINCT customer_id)::BIGINT AS customers, count(DISTINCT order_id)::BIGINT AS orders
 FROM delivery_orders

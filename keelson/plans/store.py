@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import days_between, exact_mean, exact_sum, parse_date, percent, ratio
-from keelson.operators.baskets import ordered_list, pair_support
+from keelson.operators.baskets import ordered_list, pair_lift, pair_support
 from keelson.operators.ranking import top_k
 from keelson.plans.sqltext import exact_mean_sql, exact_sum_sql
 from keelson.sources import read_table
@@ -165,6 +165,15 @@ def product_pairs(orders: DataFrame, min_orders: int = 2) -> DataFrame:
     ).orderBy(F.col("orders").desc(), "product_a", "product_b")
 
 
+def product_pairs_lift(orders: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Pairs seen in >= min_orders orders with item counts, confidences and lift."""
+    out = pair_lift(orders, "order_id", "product_name", min_orders)
+    return out.select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), "orders",
+        "orders_a", "orders_b", "support", "confidence_ab", "confidence_ba", "lift",
+    ).orderBy(F.col("lift").desc(), "product_a", "product_b")
+
+
 def postal_code_check(orders: DataFrame, fmt: str = DAY_FIRST) -> DataFrame:
     """One row per data-quality check with bad rows, all rows and unrounded percent."""
     od, sd = parse_date("order_date", fmt), parse_date("ship_date", fmt)
@@ -258,6 +267,10 @@ def run_product_pairs(spark: SparkSession, root: str) -> DataFrame:
     return product_pairs(read_orders(spark, root))
 
 
+def run_product_pairs_lift(spark: SparkSession, root: str) -> DataFrame:
+    return product_pairs_lift(read_orders(spark, root))
+
+
 def run_postal_code_check(spark: SparkSession, root: str) -> DataFrame:
     return postal_code_check(read_orders(spark, root))
 
@@ -346,6 +359,20 @@ FROM s a JOIN s b ON a.order_id = b.order_id AND a.product_name < b.product_name
 GROUP BY ALL HAVING count(*) >= 2
 """
 
+PRODUCT_PAIRS_LIFT_SQL = """
+WITH s AS (SELECT DISTINCT order_id, product_name FROM store_orders WHERE product_name IS NOT NULL),
+     n AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM store_orders),
+     c AS (SELECT product_name, count(*) AS k FROM s GROUP BY product_name),
+     p AS (SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS orders
+           FROM s a JOIN s b ON a.order_id = b.order_id AND a.product_name < b.product_name
+           GROUP BY ALL HAVING count(*) >= 2)
+SELECT product_a, product_b, orders::BIGINT AS orders, ca.k::BIGINT AS orders_a, cb.k::BIGINT AS orders_b,
+  orders / (SELECT n FROM n) AS support, orders::DOUBLE / ca.k AS confidence_ab,
+  orders::DOUBLE / cb.k AS confidence_ba,
+  (orders / (SELECT n FROM n)) / ((ca.k / (SELECT n FROM n)) * (cb.k / (SELECT n FROM n))) AS lift
+FROM p JOIN c ca ON ca.product_name = p.product_a JOIN c cb ON cb.product_name = p.product_b
+"""
+
 POSTAL_CODE_CHECK_SQL = f"""
 WITH t AS (SELECT *, {_OD} AS od, {_SD} AS sd FROM store_orders),
 c AS (SELECT count(*) AS total_rows,

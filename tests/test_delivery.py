@@ -96,3 +96,9 @@ def test_customer_count_within_bound(spark, sf001):
     for r in exact:
         est = got[(r.platform, r.month)]
         assert abs(est - r.n) <= max(0.05 * r.n, 2 if r.n < 40 else 0)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_late_arrivals_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(d.run_late_arrivals(spark, root), root, d.LATE_ARRIVALS_SQL)

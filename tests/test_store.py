@@ -81,3 +81,9 @@ def test_product_pairs_match_brute_force(spark, odd):
         counts.update(itertools.combinations(sorted(items), 2))
     want = {p: n for p, n in counts.items() if n >= 2}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_product_pairs_lift_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(st.run_product_pairs_lift(spark, root), root, st.PRODUCT_PAIRS_LIFT_SQL)
