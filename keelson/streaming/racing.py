@@ -1,7 +1,8 @@
 """Streaming job: per session, driver and minute of sample time, car-sample totals.
 
 Each batch appends its distinct samples to a sample log (one folder per epoch,
-replaced on replay). The minutes a batch touches are then recomputed from the
+replaced on replay, partitioned by season and round so later batches read only
+the rounds they touch). The minutes a batch touches are then recomputed from the
 distinct samples of the whole log and written as that batch's change set of a
 keyed minute table, so repeats across batches count once and late samples
 still count: the table equals the batch answer over the distinct rows.
@@ -52,20 +53,33 @@ def minute_totals(samples: DataFrame) -> DataFrame:
     )
 
 
-def _log(spark: SparkSession, out: str, up_to: int) -> DataFrame:
+def _log(spark: SparkSession, out: str, up_to: int, rounds: DataFrame) -> DataFrame:
+    """Distinct-per-batch samples of the log up to ``up_to``, for the given (season, round) pairs.
+
+    The log is partitioned by epoch, season and round, and the semi join on
+    (season, round_number) lets Spark prune the partitions of other rounds.
+    """
+    schema = StructType([*CAR_SAMPLES.fields, StructField("epoch", LongType())])
     try:
-        log = spark.read.schema(StructType([*CAR_SAMPLES.fields, StructField("epoch", LongType())])).parquet(f"{out}/samples")
+        log = spark.read.schema(schema).parquet(f"{out}/samples")
     except AnalysisException:
         return spark.createDataFrame([], CAR_SAMPLES)
-    return log.where(F.col("epoch") <= up_to).drop("epoch")
+    return (
+        log.where(F.col("epoch") <= up_to)
+        .join(rounds, ["season", "round_number"], "left_semi")
+        .drop("epoch")
+    )
 
 
 def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
     # Reads inside a micro-batch use the batch's own session.
     spark = batch.sparkSession
-    batch.distinct().write.mode("overwrite").parquet(f"{out}/samples/epoch={epoch}")
+    batch.distinct().write.mode("overwrite").partitionBy("season", "round_number").parquet(
+        f"{out}/samples/epoch={epoch}"
+    )
     touched = batch.select(*DRIVER, _minute()).distinct()
-    log = _log(spark, out, epoch).withColumn("minute", _minute())
+    rounds = touched.select("season", "round_number").distinct()
+    log = _log(spark, out, epoch, rounds).withColumn("minute", _minute())
     affected = log.join(touched, MINUTE_KEYS, "left_semi").drop("minute").distinct()
     table = minute_table(out)
     table.append(minute_totals(affected), epoch)
