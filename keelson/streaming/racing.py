@@ -54,21 +54,26 @@ def minute_totals(samples: DataFrame) -> DataFrame:
 
 
 def _log(spark: SparkSession, out: str, up_to: int, rounds: DataFrame) -> DataFrame:
-    """Distinct-per-batch samples of the log up to ``up_to``, for the given (season, round) pairs.
+    """Samples of the log up to ``up_to`` for the given (season, round_number) pairs.
 
-    The log is partitioned by epoch, season and round, and the semi join on
-    (season, round_number) lets Spark prune the partitions of other rounds.
+    The log is partitioned by epoch, season and round. The touched pairs are
+    few (bounded by the event calendar, not by the data), so they are read
+    into static partition filters and the other rounds' files are never opened.
     """
     schema = StructType([*CAR_SAMPLES.fields, StructField("epoch", LongType())])
     try:
         log = spark.read.schema(schema).parquet(f"{out}/samples")
     except AnalysisException:
         return spark.createDataFrame([], CAR_SAMPLES)
-    return (
-        log.where(F.col("epoch") <= up_to)
-        .join(rounds, ["season", "round_number"], "left_semi")
-        .drop("epoch")
+    pairs = [(r.season, r.round_number) for r in rounds.collect()]
+    if not pairs:
+        return spark.createDataFrame([], CAR_SAMPLES)
+    seasons = sorted({p[0] for p in pairs})
+    round_numbers = sorted({p[1] for p in pairs})
+    pruned = log.where(
+        (F.col("epoch") <= up_to) & F.col("season").isin(seasons) & F.col("round_number").isin(round_numbers)
     )
+    return pruned.join(F.broadcast(rounds), ["season", "round_number"], "left_semi").drop("epoch")
 
 
 def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
