@@ -79,7 +79,12 @@ def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """
     events = read_table(spark, root, "race_events")
     staged = f"{out}/_staged/car_samples"
-    write_table(read_table(spark, root, "car_samples").distinct(), staged)
+    # Range partitioning on (session key, driver, time) satisfies the
+    # de-duplication's clustering, so it is the only shuffle; each task then
+    # holds a contiguous slice of the timeline (a very long session is still
+    # split by time), and the partitioned writes below touch few folders per task.
+    car = read_table(spark, root, "car_samples")
+    write_table(car.repartitionByRange(*SESSION, "driver", "session_time_us").distinct(), staged)
     tables = {
         "laps": read_table(spark, root, "race_laps"),
         "car_samples": spark.read.parquet(staged),
