@@ -2,6 +2,7 @@
 
 from keelson.functions.dates import (
     days_between,
+    elapsed_days,
     micros_to_seconds,
     month_name,
     parse_date,
@@ -28,6 +29,7 @@ from keelson.functions.text import (
 __all__ = [
     "clean_label",
     "days_between",
+    "elapsed_days",
     "exact_mean",
     "exact_sum",
     "fold_text",

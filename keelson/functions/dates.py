@@ -43,6 +43,16 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(_col(end), _col(start)).cast("bigint")
 
 
+def elapsed_days(start: Column | str, end: Column | str) -> Column:
+    """Whole days elapsed between two timestamps, floored (23 hours gives 0, -1 hour gives -1).
+
+    ``datediff`` counts midnights crossed and ``timestampdiff`` rounds toward
+    zero; this floors the microsecond difference.
+    """
+    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
+    return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+
+
 def micros_to_seconds(c: Column | str) -> Column:
     """Microsecond counts as fractional seconds."""
     return _col(c) / F.lit(1_000_000.0)

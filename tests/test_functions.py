@@ -52,3 +52,30 @@ def test_percent_label_rounds_half_even(spark):
     df = spark.createDataFrame([(6.25,), (93.75,), (0.05,), (100.0,)], "p double")
     got = [r.l for r in df.select(percent_label(F.col("p")).alias("l")).collect()]
     assert got == ["6.2%", "93.8%", "0.0%", "100.0%"]
+
+
+def test_elapsed_days_floor_the_difference(spark):
+    import datetime as dt
+
+    from keelson.functions import elapsed_days
+
+    t0 = dt.datetime(2024, 1, 1, 23, 0)
+    rows = [(t0, t0 + dt.timedelta(hours=2)), (t0, t0 + dt.timedelta(hours=49)), (t0, t0 - dt.timedelta(hours=1))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    assert [r.d for r in df.select(elapsed_days("a", "b").alias("d")).collect()] == [0, 2, -1]
+
+
+def test_split_on_a_literal_pipe(spark):
+    from keelson.functions import split_literal
+
+    df = spark.createDataFrame([("Action|Sci-Fi",), ("Drama",), ("a||b",)], "g string")
+    got = [r.p for r in df.select(split_literal("g", "|").alias("p")).collect()]
+    assert got == [["Action", "Sci-Fi"], ["Drama"], ["a", "", "b"]]
+
+
+def test_scale_settings_size_shuffles_to_the_input():
+    from keelson.session import scale_settings
+
+    conf = scale_settings(100 * 1024**4)
+    assert conf["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (256 * 1024**2))
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
