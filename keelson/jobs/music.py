@@ -46,7 +46,11 @@ def endpoint_summary(responses: DataFrame) -> DataFrame:
 def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     responses = read_table(spark, root, "catalog_responses")
     write_table(validate(responses).where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    latest = music.latest_replies(responses)
+    # The latest valid reply per request is a shuffle of every body; it is
+    # staged once and the five flattened tables read the staged copy.
+    staged = f"{out}/latest_replies"
+    write_table(music.latest_replies(responses), staged)
+    latest = spark.read.parquet(staged)
     tables = {
         "albums": music.album_catalogue(latest),
         "album_pages": music.album_listing(latest),

@@ -76,7 +76,6 @@ def hourly_batch(out: str, batch: DataFrame, epoch: int) -> None:
     before = order_table(out).read(spark, up_to=epoch - 1)
     old_hours = before.join(valid.select("order_id").distinct(), "order_id", "left_semi").select(hour)
     touched = valid.select(hour).union(old_hours).distinct().persist()
-    touched.count()
     upsert_batch(out, batch, epoch)
     current = order_table(out).read(spark, up_to=epoch)
     in_touched = current.withColumn("hour_start", F.date_trunc("hour", "ordered_at").cast("timestamp_ntz")).join(
