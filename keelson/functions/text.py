@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 # Leading or trailing runs of Unicode white space (tabs, no-break spaces, ...).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
+# A letter that follows a non-letter other than a space: the start of a run.
+_RUN_START = r"(?<=[^\p{L} ])(?=\p{L})"
+# Marker put before such a letter: a control character and a space.
+_MARK = "\u0001 "
 # A run of letters or a run of anything else.
 _LETTER_RUNS = r"\p{L}+|\P{L}+"
 # Inner runs of Unicode white space.
@@ -28,9 +32,20 @@ def strip_space(c: Column | str) -> Column:
 
 
 def title_runs(c: Column | str) -> Column:
-    """Upper-case the first letter of every run of letters, lower-case the rest."""
-    pieces = F.regexp_extract_all(_col(c), F.lit(_LETTER_RUNS), 0)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    """Upper-case the first letter of every run of letters, lower-case the rest.
+
+    ``initcap`` starts a word only after a space, so a marker and a space are
+    put before every letter that follows another non-letter, ``initcap`` runs,
+    and the markers are taken out again. All three steps are plain string
+    expressions, so they stay inside generated code.
+    """
+    text = _col(c)
+    marked = F.regexp_replace(text, _RUN_START, _MARK)
+    fast = F.regexp_replace(F.initcap(marked), _MARK, "")
+    # Text that already holds the marker takes the exact, slower path.
+    pieces = F.regexp_extract_all(text, F.lit(_LETTER_RUNS), 0)
+    exact = F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return F.when(text.contains(_MARK[0]), exact).otherwise(fast)
 
 
 def clean_label(c: Column | str, title: bool = True) -> Column:

@@ -79,3 +79,12 @@ def test_scale_settings_size_shuffles_to_the_input():
     conf = scale_settings(100 * 1024**4)
     assert conf["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (256 * 1024**2))
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_title_case_of_text_holding_the_marker(spark):
+    from keelson.functions import title_runs
+
+    # Text made up for the test: it holds the control character the fast path uses.
+    df = spark.createDataFrame([("ab\u0001 cd-ef",), ("x-y",)], "s string")
+    got = [r.t for r in df.select(title_runs("s").alias("t")).collect()]
+    assert got == ["Ab\u0001 Cd-Ef", "X-Y"]
