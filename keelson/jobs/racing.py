@@ -24,11 +24,14 @@ def allowed_session(fmt: Column, session: Column) -> Column:
 def with_validity(df: DataFrame, events: DataFrame) -> DataFrame:
     """Rows with ``event_name`` and ``valid`` from the calendar.
 
-    The calendar holds one row per event (a few dozen a season) and does not
-    grow with the timing data, so it is broadcast to the timing tables.
+    The calendar holds one row per event (a few dozen a season). No hint is
+    given: Spark broadcasts it when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (from the file size when planning,
+    from the shuffle statistics under adaptive execution) and falls back to a
+    sort-merge join on the two keys otherwise.
     """
     cal = events.select("season", "round_number", "event_name", "event_format")
-    joined = df.join(F.broadcast(cal), ["season", "round_number"], "left")
+    joined = df.join(cal, ["season", "round_number"], "left")
     valid = F.coalesce(allowed_session(F.col("event_format"), F.col("session")) & F.col("event_name").isNotNull(), F.lit(False))
     return joined.withColumn("valid", valid).drop("event_format")
 

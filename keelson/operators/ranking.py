@@ -20,14 +20,15 @@ def top_k(df: DataFrame, k: int | None, order: Sequence[Column]) -> DataFrame:
     return out if k is None else out.limit(k)
 
 
-def top_k_ranked(
-    df: DataFrame, k: int | None, order: Sequence[Column], rank_col: str = "rank"
-) -> DataFrame:
+def top_k_ranked(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """``top_k`` plus a 1-based ``rank_col`` in that order.
 
     The rank is numbered over the k surviving rows only, so the single-partition
-    window touches k rows, not the table.
+    window touches k rows, not the table; an unbounded k would put every row in
+    one task, so k is required.
     """
+    if k is None or k < 0:
+        raise ValueError("top_k_ranked needs a non-negative k")
     head = top_k(df, k, order)
     w = Window.orderBy(*order)
     return head.withColumn(rank_col, F.row_number().over(w))

@@ -73,7 +73,10 @@ def _log(spark: SparkSession, out: str, up_to: int, rounds: DataFrame) -> DataFr
     pruned = log.where(
         (F.col("epoch") <= up_to) & F.col("season").isin(seasons) & F.col("round_number").isin(round_numbers)
     )
-    return pruned.join(F.broadcast(rounds), ["season", "round_number"], "left_semi").drop("epoch")
+    # The semi-join side is built from the pairs already in hand, so its size
+    # is known here rather than re-derived from the batch.
+    touched = spark.createDataFrame(pairs, StructType([CAR_SAMPLES["season"], CAR_SAMPLES["round_number"]]))
+    return pruned.join(F.broadcast(touched), ["season", "round_number"], "left_semi").drop("epoch")
 
 
 def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
