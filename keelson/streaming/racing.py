@@ -82,10 +82,12 @@ def _log(spark: SparkSession, out: str, up_to: int, rounds: DataFrame) -> DataFr
 def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
     # Reads inside a micro-batch use the batch's own session.
     spark = batch.sparkSession
-    batch.distinct().write.mode("overwrite").partitionBy("season", "round_number").parquet(
-        f"{out}/samples/epoch={epoch}"
-    )
-    touched = batch.select(*DRIVER, _minute()).distinct()
+    epoch_dir = f"{out}/samples/epoch={epoch}"
+    batch.distinct().write.mode("overwrite").partitionBy("season", "round_number").parquet(epoch_dir)
+    # What the batch touched is read back from the folder just written, so the
+    # source files are read once and later steps start from durable data.
+    written = spark.read.schema(CAR_SAMPLES).parquet(epoch_dir)
+    touched = written.select(*DRIVER, _minute()).distinct()
     rounds = touched.select("season", "round_number").distinct()
     log = _log(spark, out, epoch, rounds).withColumn("minute", _minute())
     affected = log.join(touched, MINUTE_KEYS, "left_semi").drop("minute").distinct()
