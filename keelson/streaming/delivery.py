@@ -14,7 +14,7 @@ a zero row that readers drop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
@@ -68,19 +68,24 @@ def hour_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def _hour(ts: Column) -> Column:
+    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+
+
 def hourly_batch(out: str, batch: DataFrame, epoch: int) -> None:
     # Reads inside a micro-batch use the batch's own session.
     spark = batch.sparkSession
     valid = batch.where(F.col("order_id").isNotNull())
-    hour = F.date_trunc("hour", "ordered_at").cast("timestamp_ntz").alias("hour_start")
+    hour = _hour(F.col("ordered_at")).alias("hour_start")
     before = order_table(out).read(spark, up_to=epoch - 1)
     old_hours = before.join(valid.select("order_id").distinct(), "order_id", "left_semi").select(hour)
     touched = valid.select(hour).union(old_hours).distinct().persist()
     upsert_batch(out, batch, epoch)
-    current = order_table(out).read(spark, up_to=epoch)
-    in_touched = current.withColumn("hour_start", F.date_trunc("hour", "ordered_at").cast("timestamp_ntz")).join(
-        touched, "hour_start", "left_semi"
-    )
+
+    def in_touched_hours(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, _hour(rows["ordered_at"]) == touched["hour_start"], "left_semi")
+
+    in_touched = order_table(out).read_matching(spark, in_touched_hours, up_to=epoch)
     totals = touched.join(hour_totals(in_touched), "hour_start", "left").select(
         "hour_start",
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),

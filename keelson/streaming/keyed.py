@@ -14,7 +14,7 @@ the batch sizes, arrival order or number of restarts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,36 @@ class KeyedTable:
         ``up_to`` ignores change sets after that epoch; ``base_below`` ignores
         snapshots at or after it (a snapshot being rewritten).
         """
+        rows = self._versions(spark, up_to, base_below)
+        if rows is None:
+            return spark.createDataFrame([], self.schema)
+        return self._winners(rows)
+
+    def read_matching(
+        self, spark: SparkSession, keep: Callable[[DataFrame], DataFrame], up_to: int | None = None
+    ) -> DataFrame:
+        """The winning rows that ``keep`` retains, without resolving every key.
+
+        ``keep`` filters rows on non-key columns (such as a semi-join on the
+        hours a batch touched). A winner that ``keep`` retains is one of its
+        key's versions, so only keys with some retained version are resolved:
+        a narrow scan finds them, and the keep-newest shuffle sees those keys'
+        versions alone instead of the whole table.
+        """
+        rows = self._versions(spark, up_to, None)
+        if rows is None:
+            return spark.createDataFrame([], self.schema)
+        candidates = keep(rows).select(*self.keys).distinct()
+        return keep(self._winners(rows.join(candidates, self.keys, "left_semi")))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        winners = keep_first(rows, self.keys, [*self.order, F.col("epoch").desc()])
+        return winners.select(*self.schema.fieldNames())
+
+    def _versions(
+        self, spark: SparkSession, up_to: int | None, base_below: int | None
+    ) -> DataFrame | None:
+        """All stored versions (with their ``epoch``) the table is made of, or None."""
         changes = _read_partitioned(spark, f"{self.path}/changes", self.schema, "epoch")
         base = _read_partitioned(spark, f"{self.path}/base", self.schema, "v")
         parts = []
@@ -81,12 +111,11 @@ class KeyedTable:
                 c = c.where(F.col("epoch") <= up_to)
             parts.append(c)
         if not parts:
-            return spark.createDataFrame([], self.schema)
+            return None
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        winners = keep_first(rows, self.keys, [*self.order, F.col("epoch").desc()])
-        return winners.select(*self.schema.fieldNames())
+        return rows
 
 
 def _read_partitioned(spark: SparkSession, path: str, schema: StructType, col: str) -> DataFrame | None:
