@@ -57,7 +57,15 @@ def box_stats(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     Whiskers are the furthest values within 1.5 IQR of the box; outliers are
     values outside the whiskers. Groups with no value are left out.
     """
-    hist = value_histogram(df, groups, value)
+    return box_stats_from_histogram(value_histogram(df, groups, value), groups, value)
+
+
+def box_stats_from_histogram(hist: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """``box_stats`` over a histogram of (groups, value, ``_n`` = rows).
+
+    The quartile window spans one group's histogram, so a task holds that
+    group's distinct values, however many rows the group has.
+    """
     by_group = Window.partitionBy(*groups)
     with_q = hist.withColumn("_q", _weighted_percentiles(value, BOX_PROBS).over(by_group))
     q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keelson.functions import clean_label, percent, percent_label, ratio, strip_space
 from keelson.operators.dedupe import recode
 from keelson.operators.profiling import duplicate_row_count, null_counts
-from keelson.operators.statistics import approx_quantiles_long
+from keelson.operators.statistics import approx_quantiles_long, box_stats_from_histogram
 from keelson.plans.sqltext import clean_sql, strip_sql
 from keelson.sources import read_table
 
@@ -250,22 +250,7 @@ def _time_spread(orders: DataFrame, key: str) -> DataFrame:
         .groupBy(key, "delivery_minutes")
         .agg(F.sum("_n").alias("_n"))
     )
-    by_group = Window.partitionBy(key)
-    q = F.percentile(F.col("delivery_minutes"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_n"))
-    withq = hist.withColumn("_q", q.over(by_group))
-    q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
-    lo = q1 - (q3 - q1) * 1.5
-    hi = q3 + (q3 - q1) * 1.5
-    v = F.col("delivery_minutes")
-    return withq.groupBy(key).agg(
-        F.sum("_n").cast("bigint").alias("values"),
-        F.first(q1).alias("q1"),
-        F.first(med).alias("median"),
-        F.first(q3).alias("q3"),
-        F.min(F.when(v >= lo, v)).alias("lower_whisker"),
-        F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.coalesce(F.sum(F.when((v < lo) | (v > hi), F.col("_n"))), F.lit(0)).cast("bigint").alias("outliers"),
-    )
+    return box_stats_from_histogram(hist, [key], "delivery_minutes")
 
 
 def time_spread_by_platform(orders: DataFrame) -> DataFrame:

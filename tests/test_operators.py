@@ -40,3 +40,29 @@ def test_last_k_returns_tail_in_order(spark):
     df = spark.createDataFrame([(i,) for i in range(20)] + [(None,)], "v int")
     assert [r.v for r in last_k(df, 3, [("v", True)]).collect()] == [18, 19, None]
     assert [r.v for r in last_k(df, 2, [("v", False)]).collect()] == [0, None]
+
+
+def _brute_box(values):
+    import numpy as np
+
+    a = np.array(sorted(values), dtype=float)
+    q1, med, q3 = np.quantile(a, [0.25, 0.5, 0.75])
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    inside = a[(a >= lo) & (a <= hi)]
+    return (len(a), q1, med, q3, inside.min(), inside.max(), int(((a < lo) | (a > hi)).sum()))
+
+
+def test_box_stats_match_brute_force_with_null_group_and_repeats(spark):
+    from keelson.operators.statistics import box_stats
+
+    # Rows made up for the test: a null group, repeated values, an outlier and null values.
+    rows = [("a", v) for v in [1, 2, 2, 3, 4, 4, 4, 5, 100]] + [(None, v) for v in [7, 7, 8]]
+    rows += [("b", None), ("b", 3), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(3)
+    got = {r["g"]: r for r in box_stats(df, ["g"], "v").collect()}
+    assert set(got) == {"a", None, "b"}
+    for g in got:
+        want = _brute_box([v for k, v in rows if k == g and v is not None])
+        r = got[g]
+        have = (r["values"], r["q1"], r["median"], r["q3"], r["lower_whisker"], r["upper_whisker"], r["outliers"])
+        assert have == pytest.approx(want)
