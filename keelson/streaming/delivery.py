@@ -77,8 +77,7 @@ def hourly_batch(out: str, batch: DataFrame, epoch: int) -> None:
     spark = batch.sparkSession
     valid = batch.where(F.col("order_id").isNotNull())
     hour = _hour(F.col("ordered_at")).alias("hour_start")
-    before = order_table(out).read(spark, up_to=epoch - 1)
-    old_hours = before.join(valid.select("order_id").distinct(), "order_id", "left_semi").select(hour)
+    old_hours = order_table(out).read_keys(spark, valid.select("order_id"), up_to=epoch - 1).select(hour)
     touched = valid.select(hour).union(old_hours).distinct().persist()
     upsert_batch(out, batch, epoch)
 

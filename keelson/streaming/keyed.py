@@ -64,6 +64,18 @@ class KeyedTable:
             return spark.createDataFrame([], self.schema)
         return self._winners(rows)
 
+    def read_keys(self, spark: SparkSession, keys: DataFrame, up_to: int | None = None) -> DataFrame:
+        """The winning rows of the keys in ``keys`` only.
+
+        The keys are applied to the stored versions before winners are picked;
+        Spark does not move a semi-join below the keep-newest window, so
+        filtering ``read()`` would resolve every key of the table first.
+        """
+        rows = self._versions(spark, up_to, None)
+        if rows is None:
+            return spark.createDataFrame([], self.schema)
+        return self._winners(rows.join(keys.select(*self.keys).distinct(), self.keys, "left_semi"))
+
     def read_matching(
         self, spark: SparkSession, keep: Callable[[DataFrame], DataFrame], up_to: int | None = None
     ) -> DataFrame:

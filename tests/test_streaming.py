@@ -101,3 +101,31 @@ def test_periodic_compaction_during_a_stream(spark, odd, tmp_path, monkeypatch):
     result = delivery.run_upsert(spark, root, out, max_files=1)
     assert os.path.isdir(os.path.join(out, "orders", "base"))
     assert_matches_sql(result, odd, delivery.UPSERT_STREAM_SQL)
+
+
+def test_hourly_totals_follow_a_correction_into_another_hour(spark, tmp_path):
+    import datetime as dt
+
+    from keelson.sources.schemas import DELIVERY_ORDERS
+
+    def rec(order_id, hour, value, delay, ingested):
+        return (order_id, "c1", "App", "Food", dt.datetime(2024, 1, 1, hour, 15), 30, value, "ok", 4,
+                delay, "No", dt.datetime(2024, 1, 2, ingested))
+
+    # Records made up for the test. Batch 2 moves order "a" from 10:00 to 12:00
+    # (emptying 10:00); batch 3 brings an older record of "a" that must not win,
+    # plus a record without an order id.
+    batches = [
+        [rec("a", 10, 100, "Yes", 1), rec("b", 11, 50, "No", 1)],
+        [rec("a", 12, 70, "No", 5)],
+        [rec("a", 10, 999, "Yes", 3), rec(None, 11, 5, "No", 6)],
+    ]
+    table_dir = tmp_path / "landing" / "delivery_orders.parquet"
+    out = str(tmp_path / "out")
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, DELIVERY_ORDERS).coalesce(1)
+        df.write.parquet(str(tmp_path / f"b{i}"))
+        _move_in([str(tmp_path / f"b{i}")], str(table_dir))
+        result = delivery.run_hourly(spark, str(tmp_path / "landing"), out, max_files=1)
+    got = sorted((r.hour_start.hour, r.orders, r.revenue, r.delayed) for r in result.collect())
+    assert got == [(11, 1, 50, 0), (12, 1, 70, 0)]
