@@ -200,6 +200,18 @@ def identify(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "held_out", "found.*")
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the learnt languages, unchanged.
+
+    Documents without a letter and null texts go. A text whose best languages
+    are close stays: it is in one of them.
+    """
+    rest = docs.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
+    model = train(rest.select("doc_id", "text", "lang"))
+    found = predict(model)(F.col("text").cast("string"))
+    return docs.where(found["lang_pred"] != UNKNOWN)
+
+
 def run_identify(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of all documents under ``root``."""
     return identify(spark.read.parquet(f"{root}/documents.parquet"))

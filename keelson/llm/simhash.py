@@ -164,6 +164,18 @@ def near_duplicates(docs: DataFrame, distance: int = 4, segments: int = 12) -> D
     )
 
 
+def keep_one_per_group(docs: DataFrame, distance: int = 4, segments: int = 12) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component the row with the smallest doc_id stays.
+
+    Of rows that share that doc_id, one stays. Rows without a doc_id are not
+    compared with others; one of each text stays.
+    """
+    found = near_duplicates(docs.where("doc_id is not null"), distance, segments)
+    kept = found.where("doc_id = component_id").select("doc_id")
+    nameless = docs.where("doc_id is null").dropDuplicates(["text"])
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(nameless)
+
+
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate components of all documents under ``root``."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
