@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEATURES = 1 << 12
-TRAINING_ROWS = 3200
+TRAINING_ROWS = 2000
 STEPS = 150
 BLOCK = 1 << 20
 UNKNOWN = "und"
@@ -130,14 +130,14 @@ def fit(languages: list[str], label: np.ndarray, profiles: np.ndarray) -> Model:
 @F.pandas_udf(T.BinaryType())
 def _profile(text: pd.Series) -> pd.Series:
     counts = map(trigram_counts, text)
-    return pd.Series([None if c is None else _normalised(c).tobytes() for c in counts])
+    return pd.Series([None if c is None else _normalised(c).astype(np.float16).tobytes() for c in counts])
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """Fit a model on about ``rows`` rows of ``labelled`` (doc_id, text, lang), equally per language.
 
     The sample is chosen by a hash of doc_id, so the same rows give the same
-    model. Only hashed profiles of the sample reach the driver. Rows with a null
+    model. Only hashed profiles of the sample, 8 kB a row, reach the driver. Rows with a null
     language or without a letter are left out; without any row left the model
     answers ``und``.
     """
@@ -155,8 +155,11 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     found = sample.where("profile is not null").orderBy("lang", "profile").collect()
     languages = sorted({r["lang"] for r in found})
     label = np.array([languages.index(r["lang"]) for r in found], int)
-    profiles = np.frombuffer(b"".join(r["profile"] for r in found), np.float32)
-    return fit(languages, label, profiles.reshape(-1, FEATURES))
+    profiles = np.zeros((len(found), FEATURES), np.float32)
+    for row, r in zip(profiles, found):
+        row[:] = np.frombuffer(r["profile"], np.float16)
+    del found
+    return fit(languages, label, profiles)
 
 
 def predict(model: Model):
