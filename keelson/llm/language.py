@@ -69,7 +69,7 @@ def codewords(languages: int) -> np.ndarray:
     splits long enough to keep codewords far apart.
     """
     if languages <= 6:
-        splits = [[s >> i & 1 for i in range(languages)] for s in range(1, 2 ** (languages - 1))]
+        splits = [[s >> i & 1 for i in range(languages)] for s in range(1, 2 ** max(0, languages - 1))]
         bits = np.array(splits, np.int8).reshape(-1, languages).T
     else:
         length = 12 * int(np.ceil(np.log2(languages)))
@@ -207,7 +207,8 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the learnt languages, unchanged.
 
     Documents without a letter and null texts go. A text whose best languages
-    are close stays: it is in one of them.
+    are close stays: it is in one of them. Without any labelled row no language is
+    learnt, so nothing stays.
     """
     rest = docs.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
     model = train(rest.select("doc_id", "text", "lang"))
