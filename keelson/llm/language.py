@@ -70,7 +70,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= 6:
         splits = [[s >> i & 1 for i in range(languages)] for s in range(1, 2 ** max(0, languages - 1))]
-        bits = np.array(splits, np.int8).reshape(-1, languages).T
+        bits = np.array(splits, np.int8).reshape(len(splits), languages).T
     else:
         length = 12 * int(np.ceil(np.log2(languages)))
         order = np.random.default_rng(7)

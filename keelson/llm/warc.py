@@ -277,7 +277,9 @@ def lookup(urls: DataFrame, folder: str, payloads: bool = False) -> DataFrame:
 
     keys = urls.select(url_key(urls[urls.columns[0]]).alias("key")).distinct()
     blocks = keys.sortWithinPartitions("key").mapInArrow(find_blocks, "key string, name string, offset long, length long")
-    grouped = blocks.repartition("name", "offset").sortWithinPartitions("name", "offset", "key")
+    # The rows are small but stand for much to read, so their number of tasks is set here, not by their size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grouped = blocks.repartition(tasks, "name", "offset").sortWithinPartitions("name", "offset", "key")
     return grouped.mapInArrow(read_records, RECORD + (", payload binary" if payloads else ""))
 
 
