@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.joining import key_list
+
 #: Word places each mask reads, within a window of WINDOW words.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 8))
 WINDOW = 9
@@ -44,10 +46,6 @@ def _seeds(rows: DataFrame, stride: int = 1) -> DataFrame:
     return windows.select("*", F.explode(F.array(*seeds)).alias("seed"))
 
 
-def _around(words: str, at: Column, before: Column, size: Column) -> Column:
-    return F.slice(words, at - before + 1, size)
-
-
 def _most_equal(a: Column, b: Column, size: Column) -> Column:
     """Most places that agree among any ``size`` neighbouring ones of two short aligned arrays."""
     equal = F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0))
@@ -115,7 +113,7 @@ def without_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same = docs["doc_id"].eqNullSafe(F.col("_leaked_id")) & (
         F.xxhash64(docs["text"].cast("string")) == F.col("_leaked_text")
     )
-    return docs.join(found.distinct(), same, "left_anti")
+    return docs.join(key_list(found.distinct()), same, "left_anti")
 
 
 def run_overlaps(spark: SparkSession, root: str) -> DataFrame:

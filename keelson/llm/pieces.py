@@ -21,7 +21,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-TABLE_WORDS = 250_000
+TABLE_WORDS = 100_000
 LONGEST_KEPT = 64
 ROWS_OUT = 512
 USER_DEFINED = 4

@@ -28,6 +28,9 @@ HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 SHORTEST_VALUE = 6
 SHORTEST_ACCESS_KEY = 20
 
+#: Up to so many secrets (some 50 MB) are sent to every executor to be cut out; more are joined by a shuffle.
+BROADCAST_SPANS = 300_000
+
 #: Changes whenever a rule does, so every content is scanned again by new rules.
 RULE_VERSION = hashlib.sha256(
     repr(
@@ -121,6 +124,8 @@ def redact(docs: DataFrame, ledger: str, mark: str = "[secret]") -> DataFrame:
         .where(F.size("spans") > 0)
         .select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
     )
+    if (findings.agg(F.sum(F.size("_spans"))).first()[0] or 0) <= BROADCAST_SPANS:
+        findings = F.broadcast(findings)
 
     def cut(done: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.llm.components import connected_components
+from keelson.llm.joining import key_list
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
@@ -170,10 +171,14 @@ def keep_one_per_group(docs: DataFrame, distance: int = 4, segments: int = 12) -
     Of rows that share that doc_id, one stays. Rows without a doc_id are not
     compared with others; one of each text stays.
     """
-    found = near_duplicates(docs.where("doc_id is not null"), distance, segments)
-    kept = found.where("doc_id = component_id").select("doc_id")
+    rows = near_duplicates(docs.where("doc_id is not null"), distance, segments)
+    ids = rows.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    gone = key_list(ids.where("doc_id <> component_id or n > 1").select("doc_id", "component_id"))
+    repeated = key_list(gone.where("doc_id = component_id").select("doc_id"))
+    once = docs.where("doc_id is not null").join(gone.select("doc_id"), "doc_id", "left_anti")
+    first = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     nameless = docs.where("doc_id is null").dropDuplicates(["text"])
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(nameless)
+    return once.union(first).union(nameless).select(docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
