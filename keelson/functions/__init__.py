@@ -3,11 +3,14 @@
 from keelson.functions.dates import (
     days_between,
     elapsed_days,
+    elapsed_seconds,
     micros_to_seconds,
     month_name,
     parse_date,
     parse_timestamp,
     parse_timestamp_strict,
+    whole_hour,
+    whole_minute,
 )
 from keelson.functions.numeric import (
     exact_mean,
@@ -30,6 +33,7 @@ __all__ = [
     "clean_label",
     "days_between",
     "elapsed_days",
+    "elapsed_seconds",
     "exact_mean",
     "exact_sum",
     "fold_text",
@@ -46,4 +50,6 @@ __all__ = [
     "strip_space",
     "title_runs",
     "yes_no_flag",
+    "whole_hour",
+    "whole_minute",
 ]

@@ -25,12 +25,16 @@ def parse_date(c: Column | str, fmt: str = DAY_FIRST) -> Column:
 
 def parse_timestamp(c: Column | str, fmt: str = MONTH_FIRST_CLOCK) -> Column:
     """Zone-less timestamp parsed with ``fmt``; null when the text does not match."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    text = _col(c)
+    # The zone-less parse takes the clock time as written, also in an hour that the session's zone skips.
+    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
 
 
 def parse_timestamp_strict(c: Column | str, fmt: str = MONTH_FIRST_CLOCK) -> Column:
     """Zone-less timestamp parsed with ``fmt``; text that does not match fails the query."""
-    return F.to_timestamp_ntz(_col(c), F.lit(fmt))
+    text, parsed = _col(c), parse_timestamp(c, fmt)
+    message = F.concat(F.lit(f"not a time of format {fmt}: "), text)
+    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
 
 
 def month_name(c: Column | str) -> Column:
@@ -47,10 +51,27 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole days elapsed between two timestamps, floored (23 hours gives 0, -1 hour gives -1).
 
     ``datediff`` counts midnights crossed and ``timestampdiff`` rounds toward
-    zero; this floors the microsecond difference.
+    zero; this floors the exact difference.
     """
-    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+    return F.floor(elapsed_seconds(start, end) / 86_400).cast("bigint")
+
+
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds between two zone-less timestamps, by the clock and not by the session's time zone."""
+    span = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    return span.cast("interval second").cast("decimal(18,6)")
+
+
+def whole_minute(c: Column | str) -> Column:
+    """A zone-less timestamp truncated to the minute."""
+    t = _col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.minute(t), F.lit(0))
+
+
+def whole_hour(c: Column | str) -> Column:
+    """A zone-less timestamp truncated to the hour."""
+    t = _col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def micros_to_seconds(c: Column | str) -> Column:

@@ -55,8 +55,14 @@ def clean_label(c: Column | str, title: bool = True) -> Column:
 
 
 def fold_text(c: Column | str) -> Column:
-    """Trim, collapse inner white space to one space and fold case."""
-    return F.lower(F.regexp_replace(strip_space(c), _INNER_SPACE, " "))
+    """Trim, collapse inner white space to one space and fold case as Unicode does.
+
+    Folding goes through capitals, so ß, small or capital, equals ss. The dotless i has the capital
+    of another letter and is kept apart; sigma has one small form.
+    """
+    text = F.translate(F.regexp_replace(strip_space(c), _INNER_SPACE, " "), "\u0131\u1e9e", "\ue000\u00df")
+    capitals = F.translate(F.upper(text), "\u03a3", "\u03c3")
+    return F.translate(F.lower(capitals), "\ue000", "\u0131")
 
 
 def split_literal(c: Column | str, sep: str) -> Column:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,7 @@ class LoadReport:
     written: int
     output: str
     quarantine: str
+    schema: StructType
 
 
 def first_failure(rules: Sequence[tuple[Column, str]]) -> Column:
@@ -47,8 +49,14 @@ def write_table(
     w.parquet(path)
 
 
-def count_rows(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
+def count_rows(spark: SparkSession, path: str, schema: StructType | None = None) -> int:
+    """Rows of a table; give ``schema`` if it may hold no file, as after a partitioned write of no rows."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path).count()
+
+
+def read_output(spark: SparkSession, report: LoadReport) -> DataFrame:
+    """The written table with the columns and types it was written with, also if it has no rows."""
+    return spark.read.schema(report.schema).parquet(report.output).select(report.schema.names)
 
 
 def quarantine(tagged: DataFrame, path: str, reason_col: str = "reason") -> None:

@@ -53,13 +53,14 @@ def load(spark: SparkSession, root: str, out: str) -> LoadReport:
     tagged = validate(read_table(spark, root, "delivery_orders"))
     table, bad = f"{out}/orders", f"{out}/quarantine"
     quarantine(tagged, bad)
-    write_table(clean_orders(tagged.where(F.col("reason").isNull()).drop("reason")), table)
+    good = clean_orders(tagged.where(F.col("reason").isNull()).drop("reason"))
+    write_table(good, table)
     read = count_rows(spark, f"{root.rstrip('/')}/delivery_orders.parquet")
-    return LoadReport(read, count_rows(spark, bad), count_rows(spark, table), table, bad)
+    return LoadReport(read, count_rows(spark, bad), count_rows(spark, table), table, bad, good.schema)
 
 
-def run_clean_orders(spark: SparkSession, root: str) -> DataFrame:
-    report = load(spark, root, run_dir(spark, "delivery_clean_orders"))
+def run_clean_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    report = load(spark, root, out or run_dir(spark, "delivery_clean_orders"))
     return spark.read.parquet(report.output).select(*OUTPUT_COLUMNS)
 
 

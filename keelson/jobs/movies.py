@@ -32,6 +32,6 @@ def load(spark: SparkSession, root: str, out: str) -> CatalogueReport:
     return CatalogueReport(raw_rows, kept, pct, table, profile)
 
 
-def run_load_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    report = load(spark, root, run_dir(spark, "movies_load_catalogue"))
+def run_load_catalogue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    report = load(spark, root, out or run_dir(spark, "movies_load_catalogue"))
     return spark.read.parquet(report.output)

@@ -18,7 +18,7 @@ def validate(responses: DataFrame) -> DataFrame:
         first_failure(
             [
                 (F.col("status_code") != 200, "status is not 200"),
-                (F.try_parse_json(F.col("body")).isNull(), "body is not valid JSON"),
+                (~music.is_json(F.col("body")), "body is not valid JSON"),
             ]
         ),
     )
@@ -66,8 +66,8 @@ def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     return paths
 
 
-def run_load_responses(spark: SparkSession, root: str) -> DataFrame:
-    paths = load(spark, root, run_dir(spark, "music_load_responses"))
+def run_load_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    paths = load(spark, root, out or run_dir(spark, "music_load_responses"))
     return spark.read.parquet(paths["summary"])
 
 

@@ -3,6 +3,7 @@ write lap, car and position tables partitioned by season and round, and a sessio
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,12 +74,32 @@ def session_index(
     )
 
 
+def replace_seasons(df: DataFrame, path: str, seasons: list[int]) -> None:
+    """Write ``df`` by season and round so that ``seasons`` hold exactly its rows and others stay.
+
+    Rounds present are replaced in one write. Where an earlier run left a round
+    that ``df`` no longer has, that season is written once more as a whole.
+    """
+    spark, keys = df.sparkSession, ["season", "round_number"]
+    try:
+        before = spark.read.schema(df.schema).parquet(path).where(F.col("season").isin(seasons)).select(*keys).distinct()
+        stale = {r.season for r in before.exceptAll(df.select(*keys).distinct()).collect()} if seasons else set()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stale = set()
+    write_table(df, path, keys, dynamic=True)
+    for season in sorted(stale):
+        write_table(df.where(F.col("season") == season).drop("season"), f"{path}/season={season}", ["round_number"])
+
+
 def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Write laps, de-duplicated car samples and positions, their quarantines and the index.
 
     Car samples are de-duplicated once into a staged table in the output
     folder, so the quarantine and table writes reuse that shuffle and the
-    lineage is cut there; the session index reads the staged table too.
+    lineage is cut there; the session index reads the staged table too. Every
+    table, quarantine and index included, keeps the seasons that the input lacks.
     """
     events = read_table(spark, root, "race_events")
     staged = f"{out}/_staged/car_samples"
@@ -94,27 +115,33 @@ def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
         "positions": read_table(spark, root, "car_positions"),
     }
     paths = {}
+    index = session_index(tables["laps"], tables["car_samples"], tables["positions"], events, car_distinct=True)
+    # One row per session: small enough to stage and to list its seasons on the driver.
+    write_table(index, f"{out}/_staged/sessions")
+    index = spark.read.schema(index.schema).parquet(f"{out}/_staged/sessions")
+    seasons = [r.season for r in index.where("season is not null").select("season").distinct().collect()]
     for name, df in tables.items():
         tagged = with_validity(df, events)
-        write_table(
+        replace_seasons(
             tagged.where(~F.col("valid")).drop("valid").withColumn("reason", F.lit("session not in calendar format")),
             f"{out}/quarantine/{name}",
+            seasons,
         )
         paths[name] = f"{out}/{name}"
-        write_table(
-            tagged.where(F.col("valid")).drop("valid", "event_name"), paths[name],
-            ["season", "round_number"], dynamic=True,
-        )
+        replace_seasons(tagged.where(F.col("valid")).drop("valid", "event_name"), paths[name], seasons)
 
     paths["sessions"] = f"{out}/sessions"
-    index = session_index(tables["laps"], tables["car_samples"], tables["positions"], events, car_distinct=True)
-    write_table(index, paths["sessions"])
+    replace_seasons(index, paths["sessions"], seasons)
     return paths
 
 
-def run_load_timing(spark: SparkSession, root: str) -> DataFrame:
-    paths = load(spark, root, run_dir(spark, "racing_load_timing"))
-    return spark.read.parquet(paths["sessions"])
+def run_load_timing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    paths = load(spark, root, out or run_dir(spark, "racing_load_timing"))
+    index = spark.read.parquet(paths["sessions"])
+    types = {"season": F.col("season").cast("bigint"), "round_number": F.col("round_number").cast("bigint")}
+    return index.withColumns(types).select(
+        *SESSION, "event_name", "valid", "drivers", "laps", "car_samples", "positions", "first_sample", "last_sample"
+    )
 
 
 # Reference SQL (DuckDB)

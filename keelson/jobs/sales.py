@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import month_name, parse_timestamp
-from keelson.jobs.common import LoadReport, count_rows, first_failure, quarantine, write_table
+from keelson.jobs.common import LoadReport, count_rows, first_failure, quarantine, read_output, write_table
 from keelson.session import run_dir
 from keelson.sources import read_table
 
@@ -44,15 +44,15 @@ def load(spark: SparkSession, root: str, out: str) -> LoadReport:
     tagged = validate(read_table(spark, root, "model_orders"))
     table, bad = f"{out}/orders", f"{out}/quarantine"
     quarantine(tagged.drop("order_ts"), bad)
-    write_table(enrich(tagged.where(F.col("reason").isNull())), table, ["year_id"])
+    good = enrich(tagged.where(F.col("reason").isNull()))
+    write_table(good, table, ["year_id"])
     read = count_rows(spark, f"{root.rstrip('/')}/model_orders.parquet")
-    return LoadReport(read, count_rows(spark, bad), count_rows(spark, table), table, bad)
+    return LoadReport(read, count_rows(spark, bad), count_rows(spark, table, good.schema), table, bad, good.schema)
 
 
-def run_load_orders(spark: SparkSession, root: str) -> DataFrame:
-    report = load(spark, root, run_dir(spark, "sales_load_orders"))
-    back = spark.read.parquet(report.output)
-    return back.withColumn("year_id", F.col("year_id").cast("bigint")).select(*OUTPUT_COLUMNS)
+def run_load_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    report = load(spark, root, out or run_dir(spark, "sales_load_orders"))
+    return read_output(spark, report)
 
 
 # Reference SQL (DuckDB)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.jobs.common import LoadReport, count_rows, first_failure, quarantine, write_table
+from keelson.jobs.common import LoadReport, count_rows, first_failure, quarantine, read_output, write_table
 from keelson.plans.store import DAY_FIRST, date_features
 from keelson.session import run_dir
 from keelson.sources import read_table
@@ -34,15 +34,15 @@ def load(spark: SparkSession, root: str, out: str) -> LoadReport:
     tagged = validate(read_table(spark, root, "store_orders"))
     table, bad = f"{out}/orders", f"{out}/quarantine"
     quarantine(tagged.select(*[f.name for f in STORE_ORDERS.fields], "reason"), bad)
-    write_table(tagged.where(F.col("reason").isNull()).select(*OUTPUT_COLUMNS), table, ["order_year"])
+    good = tagged.where(F.col("reason").isNull()).select(*OUTPUT_COLUMNS)
+    write_table(good, table, ["order_year"])
     read = count_rows(spark, f"{root.rstrip('/')}/store_orders.parquet")
-    return LoadReport(read, count_rows(spark, bad), count_rows(spark, table), table, bad)
+    return LoadReport(read, count_rows(spark, bad), count_rows(spark, table, good.schema), table, bad, good.schema)
 
 
-def run_load_orders(spark: SparkSession, root: str) -> DataFrame:
-    report = load(spark, root, run_dir(spark, "store_load_orders"))
-    back = spark.read.parquet(report.output)
-    return back.withColumn("order_year", F.col("order_year").cast("int")).select(*OUTPUT_COLUMNS)
+def run_load_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    report = load(spark, root, out or run_dir(spark, "store_load_orders"))
+    return read_output(spark, report)
 
 
 # Reference SQL (DuckDB)

@@ -10,8 +10,9 @@ baskets holding both. Baskets are first reduced to their distinct items, and
 items seen in fewer than ``min_count`` baskets are dropped before pairing
 (no pair can be more frequent than either of its items), so the pairing join
 only sees items that can reach the threshold. Pairs are then counted with a
-map-side combine. A basket with n distinct items yields n(n-1)/2 pairs, bounded
-by the catalogue size; adaptive execution splits a skewed basket partition.
+map-side combine. A basket with n distinct items yields n(n-1)/2 pairs; one of
+more than ``CHUNK_ITEMS`` is cut into chunks, and each pair of chunks is joined
+under a key of its own, so its pairs are made by many tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+CHUNK_ITEMS = 2000
+
+
 def ordered_list(
     df: DataFrame, groups: Sequence[str], order_col: str, value_col: str, out_col: str
 ) -> DataFrame:
@@ -40,10 +44,18 @@ def pair_support(df: DataFrame, basket: str, item: str, min_count: int = 2) -> D
         members.groupBy(item).agg(F.count(F.lit(1)).alias("_baskets")).where(F.col("_baskets") >= min_count)
     )
     kept = members.join(frequent.select(item), item, "left_semi")
-    a = kept.select(F.col(basket).alias("_b"), F.col(item).alias("item_a"))
-    b = kept.select(F.col(basket).alias("_b"), F.col(item).alias("item_b"))
+    chunks = F.ceil(F.count(F.lit(1)) / CHUNK_ITEMS)
+    large = kept.groupBy(basket).agg(chunks.alias("_chunks")).where(F.col("_chunks") > 1)
+    parts = F.coalesce(F.col("_chunks"), F.lit(1))
+    cut = kept.join(large, basket, "left").select(
+        F.col(basket).alias("_b"),
+        F.col(item).alias("_item"),
+        F.pmod(F.xxhash64(item), parts).alias("_own"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("_other"),
+    )
+    a, b = cut.toDF("_b", "item_a", "_i", "_j"), cut.toDF("_b", "item_b", "_j", "_i")
     pairs = (
-        a.join(b, "_b")
+        a.join(b, ["_b", "_i", "_j"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("orders"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.functions import clean_label, percent, percent_label, ratio, strip_space
+from keelson.functions import clean_label, elapsed_seconds, percent, percent_label, ratio, strip_space
 from keelson.operators.dedupe import recode
 from keelson.operators.profiling import duplicate_row_count, null_counts
 from keelson.operators.statistics import approx_quantiles_long, box_stats_from_histogram
@@ -184,11 +184,15 @@ def avg_rating(orders: DataFrame) -> DataFrame:
 
 
 def feedback_listing(orders: DataFrame) -> DataFrame:
-    """Every row's labels, rating and feedback, sorted by feedback in code-point order."""
+    """Every row's labels, rating and feedback, sorted by feedback in code-point order.
+
+    Few texts hold most rows, so equal ones are sorted by a hash of the row: the
+    sort can then split them over tasks.
+    """
     return (
         clean_labels(orders)
+        .orderBy(F.col("customer_feedback").asc_nulls_last(), F.xxhash64("order_id", "ingested_at"))
         .select("product_category", "platform", "service_rating", "customer_feedback")
-        .orderBy(F.col("customer_feedback").asc_nulls_last())
     )
 
 
@@ -338,7 +342,7 @@ def late_arrivals(orders: DataFrame, late_after_hours: int = 24) -> DataFrame:
     ingestion time per order is an aggregate joined back, so a very frequent
     order is combined map-side instead of windowed in one task.
     """
-    delay_s = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("ordered_at").cast("timestamp"))
+    delay_s = elapsed_seconds("ordered_at", "ingested_at")
     first = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.min("ingested_at").alias("_first")
     )
@@ -346,7 +350,7 @@ def late_arrivals(orders: DataFrame, late_after_hours: int = 24) -> DataFrame:
     tagged = distinct_rows.join(first, "order_id", "left").withColumns(
         {
             "ingest_day": F.to_date("ingested_at"),
-            "_late": delay_s > F.lit(late_after_hours * 3_600_000_000),
+            "_late": delay_s > F.lit(late_after_hours * 3600),
             "_correction": F.col("ingested_at") > F.col("_first"),
         }
     )

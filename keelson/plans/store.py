@@ -180,7 +180,7 @@ def postal_code_check(orders: DataFrame, fmt: str = DAY_FIRST) -> DataFrame:
     pc = F.col("postal_code")
     checks = {
         "postal_code_null": pc.isNull(),
-        "postal_code_not_5_digits": pc.isNotNull() & ~pc.rlike("^[0-9]{5}$"),
+        "postal_code_not_5_digits": pc.isNotNull() & ~pc.rlike(r"^[0-9]{5}\z"),
         "order_date_unparsed": od.isNull(),
         "ship_date_unparsed": sd.isNull(),
         "ship_before_order": od.isNotNull() & sd.isNotNull() & (sd < od),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from keelson.functions import strip_space
+from keelson.functions import strip_space, whole_hour
 from keelson.plans.sqltext import strip_sql
 from keelson.session import run_dir
 from keelson.sources.schemas import DELIVERY_ORDERS
@@ -61,7 +61,7 @@ def upsert_batch(out: str, batch: DataFrame, epoch: int) -> None:
 def hour_totals(orders: DataFrame) -> DataFrame:
     """Per hour of order time: orders, summed value and orders whose delay flag is yes."""
     flag = F.lower(strip_space("delivery_delay")) == "yes"
-    return orders.groupBy(F.date_trunc("hour", "ordered_at").cast("timestamp_ntz").alias("hour_start")).agg(
+    return orders.groupBy(whole_hour("ordered_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("order_value"), F.lit(0)).cast("bigint").alias("revenue"),
         F.count_if(flag).alias("delayed"),
@@ -69,7 +69,7 @@ def hour_totals(orders: DataFrame) -> DataFrame:
 
 
 def _hour(ts: Column) -> Column:
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return whole_hour(ts)
 
 
 def hourly_batch(out: str, batch: DataFrame, epoch: int) -> None:
@@ -110,12 +110,12 @@ def run_hourly(spark: SparkSession, root: str, out: str, max_files: int | None =
     return hourly_table(out).read(spark).where(F.col("orders") > 0)
 
 
-def run_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
-    return run_upsert(spark, root, run_dir(spark, "delivery_upsert_stream"))
+def run_upsert_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return run_upsert(spark, root, out or run_dir(spark, "delivery_upsert_stream"))
 
 
-def run_hourly_orders_stream(spark: SparkSession, root: str) -> DataFrame:
-    return run_hourly(spark, root, run_dir(spark, "delivery_hourly_orders_stream"))
+def run_hourly_orders_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return run_hourly(spark, root, out or run_dir(spark, "delivery_hourly_orders_stream"))
 
 
 # Reference SQL (DuckDB): the keep-newest rule over the whole table.

@@ -135,5 +135,7 @@ def _read_partitioned(spark: SparkSession, path: str, schema: StructType, col: s
     try:
         full = StructType([*schema.fields, StructField(col, LongType())])
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -49,8 +49,8 @@ def run_latest_replies(spark: SparkSession, root: str, out: str, max_files: int
     return reply_table(out).read(spark)
 
 
-def run_latest_reply_stream(spark: SparkSession, root: str) -> DataFrame:
-    return run_latest_replies(spark, root, run_dir(spark, "music_latest_reply_stream"))
+def run_latest_reply_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return run_latest_replies(spark, root, out or run_dir(spark, "music_latest_reply_stream"))
 
 
 # Reference SQL (DuckDB): the latest valid reply per request over the whole table.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
-from keelson.functions import exact_mean
+from keelson.functions import exact_mean, whole_minute
 from keelson.plans.racing import DRIVER
 from keelson.session import run_dir
 from keelson.sources.schemas import CAR_SAMPLES, RACE_LAPS
@@ -42,7 +42,7 @@ def minute_table(out: str) -> KeyedTable:
 
 
 def _minute() -> F.Column:
-    return F.date_trunc("minute", "sample_time").cast("timestamp_ntz").alias("minute")
+    return whole_minute("sample_time").alias("minute")
 
 
 def minute_totals(samples: DataFrame) -> DataFrame:
@@ -63,7 +63,9 @@ def _log(spark: SparkSession, out: str, up_to: int, rounds: DataFrame) -> DataFr
     schema = StructType([*CAR_SAMPLES.fields, StructField("epoch", LongType())])
     try:
         log = spark.read.schema(schema).parquet(f"{out}/samples")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], CAR_SAMPLES)
     pairs = [(r.season, r.round_number) for r in rounds.collect()]
     if not pairs:
@@ -89,7 +91,13 @@ def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
     written = spark.read.schema(CAR_SAMPLES).parquet(epoch_dir)
     touched = written.select(*DRIVER, _minute()).distinct()
     rounds = touched.select("season", "round_number").distinct()
-    log = _log(spark, out, epoch, rounds).withColumn("minute", _minute())
+    # Only the batch's own span of time is read back from the rounds it touches.
+    first, last = touched.agg(F.min("minute"), F.max("minute")).first()
+    if first is None:
+        return
+    start, end = (F.lit(str(minute)).cast("timestamp_ntz") for minute in (first, last))
+    span = (F.col("sample_time") >= start) & (F.col("sample_time") < end + F.expr("interval 1 minute"))
+    log = _log(spark, out, epoch, rounds).where(span).withColumn("minute", _minute())
     affected = log.join(touched, MINUTE_KEYS, "left_semi").drop("minute").distinct()
     table = minute_table(out)
     table.append(minute_totals(affected), epoch)
@@ -102,8 +110,8 @@ def run_minutes(spark: SparkSession, root: str, out: str, max_files: int | None
     return minute_table(out).read(spark)
 
 
-def run_telemetry_stream(spark: SparkSession, root: str) -> DataFrame:
-    return run_minutes(spark, root, run_dir(spark, "racing_telemetry_stream"))
+def run_telemetry_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return run_minutes(spark, root, out or run_dir(spark, "racing_telemetry_stream"))
 
 
 # Reference SQL (DuckDB): the batch answer over distinct samples.

@@ -46,8 +46,8 @@ def run_load(spark: SparkSession, root: str, out: str, max_files: int | None = N
     return read_dated(spark, out)
 
 
-def run_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    return run_load(spark, root, run_dir(spark, "store_incremental_load"))
+def run_incremental_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return run_load(spark, root, out or run_dir(spark, "store_incremental_load"))
 
 
 # Reference SQL (DuckDB): the same rule as one batch.

@@ -47,7 +47,39 @@ def test_store_quarantine_and_table_partition_the_input(spark, odd, tmp_path):
                        "quantity is not positive"}
 
 
-def test_racing_rerun_of_a_season_keeps_other_partitions(spark, sf001, tmp_path):
+def test_racing_rerun_replaces_its_season_and_keeps_the_others(spark, sf001, tmp_path):
+    tables = ["race_laps", "car_samples", "car_positions"]
+
+    def write_input(name, keys):
+        root = str(tmp_path / name)
+        spark.read.parquet(f"{sf001}/race_events.parquet").write.parquet(f"{root}/race_events.parquet")
+        wanted = spark.createDataFrame(keys, "season long, round_number long")
+        for table in tables:
+            rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+            few = rows.drop("season", "round_number").limit(20)
+            few.crossJoin(wanted).select(rows.columns).write.parquet(f"{root}/{table}.parquet")
+        return root
+
+    # Season 1900 is not in the calendar, so its rows go to quarantine.
+    first = write_input("first", [(1900, 1), (2015, 1), (2016, 1), (2016, 2)])
+    out = str(tmp_path / "seasons")
+    paths = racing.load(spark, first, out)
+    paths = racing.load(spark, write_input("second", [(2016, 2)]), out)
+    rounds = lambda path: {tuple(r) for r in spark.read.parquet(path).select("season", "round_number").distinct().collect()}
+    assert rounds(paths["sessions"]) == {(1900, 1), (2015, 1), (2016, 2)}
+    for name in ("laps", "car_samples", "positions"):
+        assert rounds(paths[name]) | rounds(f"{out}/quarantine/{name}") == {(1900, 1), (2015, 1), (2016, 2)}
+
+
+@pytest.mark.parametrize("job,table", [(sales, "model_orders"), (store, "store_orders"), (delivery, "delivery_orders")])
+def test_input_without_rows_gives_an_empty_table(spark, sf001, tmp_path, job, table):
+    root = str(tmp_path / "none")
+    spark.read.parquet(f"{sf001}/{table}.parquet").where("false").write.parquet(f"{root}/{table}.parquet")
+    report = job.load(spark, root, str(tmp_path / "out"))
+    assert (report.read, report.quarantined, report.written) == (0, 0, 0)
+
+
+def test_racing_rerun_of_the_same_input_changes_nothing(spark, sf001, tmp_path):
     out = str(tmp_path / "timing")
     paths = racing.load(spark, sf001, out)
     before = spark.read.parquet(paths["laps"]).count()

@@ -66,3 +66,19 @@ def test_box_stats_match_brute_force_with_null_group_and_repeats(spark):
         r = got[g]
         have = (r["values"], r["q1"], r["median"], r["q3"], r["lower_whisker"], r["upper_whisker"], r["outliers"])
         assert have == pytest.approx(want)
+
+
+def test_pairs_of_a_basket_of_several_chunks_equal_brute_force(spark, monkeypatch):
+    from itertools import combinations
+
+    from keelson.operators import baskets
+
+    monkeypatch.setattr(baskets, "CHUNK_ITEMS", 3)
+    given = {1: "abcdefghijk", 2: "abcxyz", 3: "ka", 4: "q"}
+    rows = [(basket, item) for basket, items in given.items() for item in items]
+    found = baskets.pair_support(spark.createDataFrame(rows, "b long, i string"), "b", "i", 1).collect()
+    want = {}
+    for items in given.values():
+        for pair in combinations(sorted(items), 2):
+            want[pair] = want.get(pair, 0) + 1
+    assert {(r.item_a, r.item_b): r.orders for r in found} == want
