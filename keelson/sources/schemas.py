@@ -1,4 +1,4 @@
-"""Declared schemas of the nine source tables.
+"""Declared schemas of the source tables.
 
 Every reader passes one of these to ``spark.read.schema``, so a file whose
 columns drift fails loudly instead of being re-inferred.
@@ -102,11 +102,18 @@ CATALOG_RESPONSES = _schema(
     "body string"
 )
 
+RACE_RESULTS = _schema(
+    "season bigint, round_number bigint, session string, driver string, driver_number string, "
+    "team string, grid_position bigint, position bigint, classified_position string, "
+    "points double, status string, q1_us bigint, q2_us bigint, q3_us bigint"
+)
+
 TABLES: dict[str, StructType] = {
     "delivery_orders": DELIVERY_ORDERS,
     "model_orders": MODEL_ORDERS,
     "store_orders": STORE_ORDERS,
     "films": FILMS,
+    "race_results": RACE_RESULTS,
     "race_events": RACE_EVENTS,
     "race_laps": RACE_LAPS,
     "car_samples": CAR_SAMPLES,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 TABLES = (
     "delivery_orders model_orders store_orders films race_events race_laps "
-    "car_samples car_positions catalog_responses"
+    "car_samples car_positions catalog_responses race_results"
 ).split()
 
 
