@@ -21,7 +21,9 @@ from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+#: Words a task keeps by default, some 20 MB; more save time where texts use more words.
 TABLE_WORDS = 100_000
+LARGE_TABLE_WORDS = 250_000
 LONGEST_KEPT = 64
 ROWS_OUT = 512
 USER_DEFINED = 4
@@ -35,15 +37,15 @@ class WordTable(dict):
     neither changes a result.
     """
 
-    def __init__(self, encoder: sentencepiece.SentencePieceProcessor):
+    def __init__(self, encoder: sentencepiece.SentencePieceProcessor, size: int = TABLE_WORDS):
         super().__init__()
-        self.encoder = encoder
+        self.encoder, self.size = encoder, size
         self.lone_mark = np.array([encoder.piece_to_id(MARK)], "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.encoder.encode(word), "<u4").tobytes() if word else self.lone_mark
         if len(word) <= LONGEST_KEPT:
-            if len(self) >= TABLE_WORDS:
+            if len(self) >= self.size:
                 self.clear()
             self[word] = ids
         return ids
@@ -67,9 +69,9 @@ def separable(model: bytes) -> bool:
 class Codec:
     """Encode texts to packed ids with begin and end ids, and decode them."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, table_words: int = TABLE_WORDS):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.words = WordTable(self.model) if separable(model) else None
+        self.words = WordTable(self.model, table_words) if separable(model) else None
         self.begin = np.array([self.model.bos_id()], "<u4").tobytes()
         self.end = np.array([self.model.eos_id()], "<u4").tobytes()
 
@@ -117,14 +119,14 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     return _keyed(docs).mapInArrow(run, "doc_id bigint, ids array<int>")
 
 
-def round_trip_digests(docs: DataFrame, model: bytes) -> DataFrame:
+def round_trip_digests(docs: DataFrame, model: bytes, table_words: int = TABLE_WORDS) -> DataFrame:
     """Per row: number of ids, SHA-256 of the packed ids, and of the text decoded from them.
 
     Null, empty and repeated rows are treated as by ``encode_documents``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = Codec(model, table_words)
         for batch in batches:
             for keys, texts in _pieces_of(batch):
                 counts, ids_hex, text_hex = [], [], []
@@ -155,4 +157,5 @@ def read_model(folder: str | None = None) -> bytes:
 
 def run_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode all documents under ``root`` and return the digests."""
-    return round_trip_digests(spark.read.parquet(f"{root}/documents.parquet"), read_model())
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return round_trip_digests(docs, read_model(), LARGE_TABLE_WORDS)
