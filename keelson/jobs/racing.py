@@ -114,8 +114,16 @@ def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
         "car_samples": spark.read.parquet(staged),
         "positions": read_table(spark, root, "car_positions"),
     }
-    paths = {}
     index = session_index(tables["laps"], tables["car_samples"], tables["positions"], events, car_distinct=True)
+    return store_sessions(tables, index, events, out)
+
+
+def store_sessions(tables: dict[str, DataFrame], index: DataFrame, events: DataFrame, out: str) -> dict[str, str]:
+    """Write each table's rows of valid sessions, the others to its quarantine, and the session index.
+
+    In all of them the seasons of the index are replaced and others stay.
+    """
+    spark, paths = index.sparkSession, {}
     # One row per session: small enough to stage and to list its seasons on the driver.
     write_table(index, f"{out}/_staged/sessions")
     index = spark.read.schema(index.schema).parquet(f"{out}/_staged/sessions")
@@ -129,7 +137,6 @@ def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
         )
         paths[name] = f"{out}/{name}"
         replace_seasons(tagged.where(F.col("valid")).drop("valid", "event_name"), paths[name], seasons)
-
     paths["sessions"] = f"{out}/sessions"
     replace_seasons(index, paths["sessions"], seasons)
     return paths

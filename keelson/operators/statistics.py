@@ -2,10 +2,9 @@
 
 Exact quantiles are computed from a value histogram: rows are first counted per
 (group, value) with a map-side combine, so the shuffle carries one row per
-distinct value rather than one per input row, and the exact ``percentile``
-aggregate then weighs each value by its count. Memory per group is the number
-of distinct values in it, not the number of rows. For measures with very many
-distinct values use the approximate forms, whose memory is fixed.
+distinct value rather than one per input row, and ``ranks`` then gives each value
+its place without gathering a group in one task. Box statistics are for measures
+with few distinct values, such as minutes: a task holds those of a group.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.ranks import quantile, with_rows_below
+
 BOX_PROBS = (0.25, 0.5, 0.75)
 
 
@@ -35,19 +36,12 @@ def exact_quantiles(
     df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """Per group: ``values`` (non-null count) and exact, linearly interpolated quantiles."""
-    hist = value_histogram(df, groups, value)
-    q = hist.groupBy(*groups).agg(
+    placed = with_rows_below(value_histogram(df, groups, value), groups, value)
+    return placed.groupBy(*groups).agg(
         F.sum("_n").cast("bigint").alias("values"),
-        _weighted_percentiles(value, probs).alias("_q"),
         F.min(value).alias("_min"),
         F.max(value).alias("_max"),
-    )
-    return q.select(
-        *groups,
-        "values",
-        "_min",
-        "_max",
-        *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
+        *[quantile(value, p).alias(n) for n, p in zip(names, probs, strict=True)],
     )
 
 
@@ -97,27 +91,14 @@ def approx_quantiles_long(
     ``percentile_approx`` keeps a fixed-size sketch per group and returns values
     present in the data; its rank error is at most n / ``accuracy``.
     """
-    parts = []
-    for m in measures:
-        q = df.where(F.col(m).isNotNull()).groupBy(*groups).agg(
-            F.percentile_approx(m, [float(p) for p in probs], accuracy).alias("_q")
-        )
-        parts.append(
-            q.select(
-                *groups,
-                F.lit(m).alias("measure"),
-                F.posexplode(F.col("_q")).alias("_i", "value"),
-            ).select(
-                *groups,
-                "measure",
-                F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"),
-                "value",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sketches = df.groupBy(*groups).agg(*[F.percentile_approx(m, [float(p) for p in probs], accuracy).alias(m) for m in measures])
+    listed = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("found")) for m in measures])
+    asked = F.array(*[F.lit(float(p)) for p in probs])
+    return (
+        sketches.select(*groups, F.inline(listed))
+        .where(F.col("found").isNotNull())
+        .select(*groups, "measure", F.inline(F.arrays_zip(asked.alias("p"), F.col("found").alias("value"))).alias("p", "value"))
+    )
 
 
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:

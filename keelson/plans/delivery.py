@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keelson.functions import clean_label, elapsed_seconds, percent, percent_label, ratio, strip_space
 from keelson.operators.dedupe import recode
 from keelson.operators.profiling import duplicate_row_count, null_counts
-from keelson.operators.statistics import approx_quantiles_long, box_stats_from_histogram
+from keelson.operators.statistics import approx_quantiles_long, box_stats_from_histogram, exact_quantiles
 from keelson.plans.sqltext import clean_sql, strip_sql
 from keelson.sources import read_table
 
@@ -162,15 +162,8 @@ def avg_time(orders: DataFrame) -> DataFrame:
 
 
 def median_value(orders: DataFrame) -> DataFrame:
-    """Exact median of order_value, from a value histogram (see ``statistics``)."""
-    hist = (
-        orders.where(F.col("order_value").isNotNull())
-        .groupBy("order_value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return hist.agg(
-        F.percentile(F.col("order_value"), F.lit(0.5), F.col("_n")).alias("median_order_value")
-    )
+    """Exact median of order_value, without gathering its distinct values in one task."""
+    return exact_quantiles(orders, [], "order_value", [0.5], ["median_order_value"]).select("median_order_value")
 
 
 def high_value_orders(orders: DataFrame, above: int = 1500) -> DataFrame:

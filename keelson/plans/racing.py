@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from keelson.functions import exact_mean, micros_to_seconds, ratio
 from keelson.operators.dedupe import keep_first
 from keelson.operators.ranking import first_appearance_number, top_k_per_group
-from keelson.operators.statistics import approx_quantiles_long
 from keelson.operators.timeseries import align_two_clocks, interval_join, scale_within, segments
 from keelson.sources import read_table
 
@@ -162,9 +161,8 @@ def gear_trace(laps: DataFrame, car: DataFrame, positions: DataFrame) -> DataFra
 
 def lap_speed_stats(laps: DataFrame, car: DataFrame) -> DataFrame:
     """Per lap: distinct car samples inside it and their speed, throttle and brake figures."""
-    samples = car.distinct()
     bounds = laps.select(*LAP, "lap_start_time_us", "time_us")
-    inside = interval_join(samples, bounds, DRIVER, "session_time_us", "lap_start_time_us", "time_us")
+    inside = interval_join(car, bounds, DRIVER, "session_time_us", "lap_start_time_us", "time_us", distinct=True)
     n = F.count(F.lit(1))
     stats = inside.groupBy(*LAP).agg(
         n.alias("samples"),
@@ -181,66 +179,46 @@ def lap_speed_stats(laps: DataFrame, car: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_quality(car: DataFrame) -> DataFrame:
-    """Per session and driver: rows, exact repeats, null rpm, longest gap, first and last time."""
-    distinct_rows = car.groupBy(*car.columns).agg(F.count(F.lit(1)).alias("_n"))
-    counts = distinct_rows.groupBy(*DRIVER).agg(
-        F.sum("_n").cast("bigint").alias("rows"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("repeats"),
-        F.coalesce(F.sum(F.when(F.col("rpm").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_rpm"),
-        F.min("session_time_us").alias("first_us"),
-        F.max("session_time_us").alias("last_us"),
-    )
-    gaps = longest_gap(car.select(*DRIVER, "session_time_us").distinct(), DRIVER, "session_time_us")
-    return counts.join(gaps, DRIVER, "left").select(
-        *DRIVER, "rows", "repeats", "null_rpm", "max_gap_us", "first_us", "last_us"
-    )
-
+def telemetry_quality(car: DataFrame, chunk: int = 60_000_000) -> DataFrame:
+    """Per session and driver: rows, exact repeats, null rpm, longest gap, first and last time.
 
-def longest_gap(times: DataFrame, keys: list[str], t: str, chunk: int = 60_000_000) -> DataFrame:
-    """Largest difference between consecutive distinct times per key, as ``max_gap_us``.
-
-    The timeline of a key is cut into chunks of ``chunk`` microseconds: gaps
-    inside a chunk come from a window per (key, chunk), gaps across chunks from
-    a window over one summary row per chunk. No window holds more than one
-    chunk of samples, however many samples one key has.
+    A driver's timeline is cut into chunks of ``chunk`` microseconds. Gaps inside
+    a chunk come from a window per chunk and gaps between chunks from one summary
+    row per chunk, so no window holds all samples of a driver.
     """
-    c = F.floor(F.col(t) / F.lit(chunk)).cast("bigint").alias("_chunk")
-    inner_w = Window.partitionBy(*keys, "_chunk").orderBy(t)
-    per_chunk = (
-        times.select(*keys, t, c)
-        .withColumn("_gap", F.col(t) - F.lag(t).over(inner_w))
-        .groupBy(*keys, "_chunk")
-        .agg(F.max("_gap").alias("_inner"), F.min(t).alias("_first"), F.max(t).alias("_last"))
+    t = F.col("session_time_us")
+    in_chunk = Window.partitionBy(*DRIVER, "chunk").orderBy(t)
+    chunks = (
+        car.groupBy(*car.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("chunk", F.floor(t / F.lit(chunk)).cast("bigint"))
+        .withColumn("gap", F.nullif(t - F.lag(t).over(in_chunk), F.lit(0)))
+        .groupBy(*DRIVER, "chunk")
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.sum(F.col("copies") - 1).alias("repeats"),
+            F.sum(F.when(F.col("rpm").isNull(), F.col("copies")).otherwise(0)).alias("null_rpm"),
+            F.max("gap").alias("gap"),
+            F.min(t).alias("first_us"),
+            F.max(t).alias("last_us"),
+        )
     )
-    chunk_w = Window.partitionBy(*keys).orderBy("_chunk")
-    across = per_chunk.withColumn("_cross", F.lead("_first").over(chunk_w) - F.col("_last"))
-    return across.groupBy(*keys).agg(
-        F.greatest(F.max("_inner"), F.max("_cross")).alias("max_gap_us")
+    until_next = F.lead("first_us").over(Window.partitionBy(*DRIVER).orderBy("chunk")) - F.col("last_us")
+    return chunks.withColumn("gap", F.greatest("gap", until_next)).groupBy(*DRIVER).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "repeats", "null_rpm")],
+        F.max("gap").alias("max_gap_us"),
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
     )
 
 
 def speed_quantiles_approx(car: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    distinct = car.distinct()
-    exact = distinct.groupBy(*DRIVER).agg(
-        F.count(F.lit(1)).alias("samples"), F.max("speed").alias("max_speed")
-    )
-    q = approx_quantiles_long(distinct, DRIVER, ["speed"], [0.5, 0.9, 0.99], accuracy)
-    wide = q.groupBy(*DRIVER).agg(
-        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))]
-    )
-    return exact.join(wide, DRIVER, "left").select(*DRIVER, "samples", "max_speed", "p50", "p90", "p99")
-
-
-def session_is_valid(events: DataFrame) -> DataFrame:
-    """(season, round_number, session) codes allowed by each calendar event's format."""
-    pairs = [F.struct(F.lit(fmt).alias("event_format"), F.lit(code).alias("session"))
-             for fmt, codes in FORMAT_SESSIONS.items() for code in codes]
-    allowed = events.select("season", "round_number", "event_format", "event_name").join(
-        events.sparkSession.range(1).select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*"),
-        "event_format",
+    found = car.distinct().groupBy(*DRIVER).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.max("speed").alias("max_speed"),
+        F.percentile_approx("speed", [0.5, 0.9, 0.99], accuracy).alias("p"),
     )
-    return allowed.select(*SESSION, "event_name")
+    return found.select(*DRIVER, "samples", "max_speed", *[F.col("p")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
 # --------------------------------------------------------------------------

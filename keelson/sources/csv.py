@@ -62,6 +62,7 @@ def read_headed_csv(
     schema: StructType | None = None,
     encoding: str = "UTF-8",
     null_tokens: dict[str, list[str]] | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Scan headed CSV text files, such as exports of a spreadsheet.
 
@@ -70,7 +71,8 @@ def read_headed_csv(
     the files, so declare a schema for large inputs). ``encoding`` reads, for
     example, Latin-1 files ('ISO-8859-1'). ``null_tokens`` maps a column to
     texts that mean missing there, such as 'NULL'; a token is applied only to
-    the columns named, since the same text can be a value elsewhere.
+    the columns named, since the same text can be a value elsewhere. ``options``
+    are further options of Spark's CSV reader.
     """
     reader = (
         spark.read.option("header", "true")
@@ -78,6 +80,7 @@ def read_headed_csv(
         .option("escape", '"')
         .option("multiLine", "true")
         .option("encoding", encoding)
+        .options(**(options or {}))
     )
     if schema is not None:
         reader = reader.schema(schema)

@@ -108,12 +108,35 @@ RACE_RESULTS = _schema(
     "points double, status string, q1_us bigint, q2_us bigint, q3_us bigint"
 )
 
+RACE_WEATHER = _schema(
+    "season bigint, round_number bigint, session string, time_us bigint, air_temp double, "
+    "track_temp double, humidity double, pressure double, wind_speed double, "
+    "wind_direction bigint, rainfall boolean"
+)
+
+RACE_TRACK_STATUS = _schema(
+    "season bigint, round_number bigint, session string, time_us bigint, status string, message string"
+)
+
+RACE_CONTROL_MESSAGES = _schema(
+    "season bigint, round_number bigint, session string, message_time timestamp_ntz, category string, "
+    "message string, flag string, scope string, sector bigint, racing_number string, lap_number bigint"
+)
+
+EVENTS = _schema(
+    "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+)
+
 TABLES: dict[str, StructType] = {
     "delivery_orders": DELIVERY_ORDERS,
     "model_orders": MODEL_ORDERS,
     "store_orders": STORE_ORDERS,
     "films": FILMS,
     "race_results": RACE_RESULTS,
+    "race_weather": RACE_WEATHER,
+    "race_track_status": RACE_TRACK_STATUS,
+    "race_control_messages": RACE_CONTROL_MESSAGES,
+    "events": EVENTS,
     "race_events": RACE_EVENTS,
     "race_laps": RACE_LAPS,
     "car_samples": CAR_SAMPLES,

@@ -8,21 +8,25 @@ epoch on ties. Because the winner is chosen by a total order and not by
 arrival, the table equals the keep-newest rule over the whole input, whatever
 the batch sizes, arrival order or number of restarts.
 
-``compact`` folds the change sets up to an epoch into a base snapshot at
-``<path>/base/v=<id>``, so reads touch one snapshot plus the changes after it.
+``compact`` folds the change sets up to an epoch into a snapshot, so reads touch
+one snapshot plus the changes after it. Snapshots take turns in two folders, so
+the newest one stays readable while the next is written and storage holds two at
+most. A marker row per snapshot, written after it, names its epoch and folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from keelson.operators.dedupe import keep_first
 
+MARKER = StructType([StructField("folder", IntegerType())])
+
 
 class KeyedTable:
     def __init__(self, path: str, keys: Sequence[str], order: Sequence[Column], schema: StructType):
@@ -46,8 +50,21 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession, epoch: int) -> None:
         """Write the table as of ``epoch`` as a new base snapshot."""
+        before = self._snapshot(spark, epoch - 1)
+        folder = 1 - before.folder if before else 0
         current = self.read(spark, up_to=epoch, base_below=epoch)
-        current.write.mode("overwrite").parquet(f"{self.path}/base/v={epoch}")
+        current.write.mode("overwrite").parquet(f"{self.path}/base/{folder}")
+        marker = spark.range(1).select(F.lit(folder).alias("folder"))
+        marker.write.mode("overwrite").parquet(f"{self.path}/markers/epoch={epoch}")
+
+    def _snapshot(self, spark: SparkSession, up_to: int | None) -> Row | None:
+        """Epoch and folder of the newest snapshot, from the markers alone."""
+        markers = _read_partitioned(spark, f"{self.path}/markers", MARKER, "epoch")
+        if markers is None:
+            return None
+        if up_to is not None:
+            markers = markers.where(F.col("epoch") <= up_to)
+        return markers.orderBy(F.col("epoch").desc()).first()
 
     # -- reading ---------------------------------------------------------
 
@@ -102,26 +119,18 @@ class KeyedTable:
     ) -> DataFrame | None:
         """All stored versions (with their ``epoch``) the table is made of, or None."""
         changes = _read_partitioned(spark, f"{self.path}/changes", self.schema, "epoch")
-        base = _read_partitioned(spark, f"{self.path}/base", self.schema, "v")
+        limits = [n for n in (up_to, None if base_below is None else base_below - 1) if n is not None]
+        snapshot = self._snapshot(spark, min(limits, default=None))
         parts = []
-        base_version = None
-        if base is not None:
-            versions = base.select("v").distinct()
-            if up_to is not None:
-                versions = versions.where(F.col("v") <= up_to)
-            if base_below is not None:
-                versions = versions.where(F.col("v") < base_below)
-            row = versions.agg(F.max("v").alias("v")).first()
-            base_version = row["v"] if row else None
-            if base_version is not None:
-                parts.append(base.where(F.col("v") == base_version).withColumnRenamed("v", "epoch"))
+        if snapshot:
+            base = spark.read.schema(self.schema).parquet(f"{self.path}/base/{snapshot.folder}")
+            parts.append(base.withColumn("epoch", F.lit(snapshot.epoch)))
         if changes is not None:
-            c = changes
-            if base_version is not None:
-                c = c.where(F.col("epoch") > base_version)
+            if snapshot:
+                changes = changes.where(F.col("epoch") > snapshot.epoch)
             if up_to is not None:
-                c = c.where(F.col("epoch") <= up_to)
-            parts.append(c)
+                changes = changes.where(F.col("epoch") <= up_to)
+            parts.append(changes)
         if not parts:
             return None
         rows = parts[0]

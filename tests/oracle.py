@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 TABLES = (
     "delivery_orders model_orders store_orders films race_events race_laps "
-    "car_samples car_positions catalog_responses race_results"
+    "car_samples car_positions catalog_responses race_results "
+    "race_weather race_track_status race_control_messages events"
 ).split()
 
 

@@ -106,11 +106,8 @@ def test_speed_quantiles_within_rank_error(spark, sf001):
 
 
 def test_longest_gap_spans_chunks_and_single_time_is_null(spark):
-    rows = [("a", 0), ("a", 10), ("a", 200_000_000), ("a", 200_000_005), ("b", 7)]
-    df = spark.createDataFrame(rows, "k string, t bigint")
-    got = {r.k: r.max_gap_us for r in r_gap(df).collect()}
-    assert got == {"a": 199_999_990, "b": None}
-
-
-def r_gap(df):
-    return r.longest_gap(df, ["k"], "t")
+    times = [("a", 0), ("a", 10), ("a", 200_000_000), ("a", 200_000_005), ("a", 200_000_005), ("b", 7)]
+    rows = [(2020, 1, "R", driver, t, None if t == 10 else 1.0) for driver, t in times]
+    car = spark.createDataFrame(rows, "season long, round_number long, session string, driver string, session_time_us long, rpm double")
+    found = {x.driver: (x.rows, x.repeats, x.null_rpm, x.max_gap_us, x.first_us, x.last_us) for x in r.telemetry_quality(car).collect()}
+    assert found == {"a": (5, 1, 1, 199_999_990, 0, 200_000_005), "b": (1, 0, 0, None, 7, 7)}
