@@ -13,15 +13,6 @@ from keelson.sources import read_table
 MEASURES = {"recency_score": "last_order", "frequency_score": "orders", "value_score": "sales"}
 
 
-def _with_score(customers: DataFrame, measure: str, score: str, levels: int) -> DataFrame:
-    """Customers with their level from 1: the share of all customers with a lower measure."""
-    # Dates are ranked by their day number, as approximate quantiles take numbers only.
-    number = F.unix_date(measure) if measure == "last_order" else F.col(measure)
-    places = with_rows_below(customers.groupBy(number.alias("rank_by")).agg(F.count(F.lit(1)).alias("_n")), [], "rank_by")
-    level = (F.lit(1) + F.floor(F.col("_below") * levels / F.col("_total"))).cast("int")
-    return customers.withColumn("rank_by", number).join(places.select("rank_by", level.alias(score)), "rank_by").drop("rank_by")
-
-
 def customer_segments(orders: DataFrame, levels: int = 5) -> DataFrame:
     """One row per customer with a readable order date: measures, their scores from 1 to ``levels`` and all scores as text."""
     customers = (
@@ -36,10 +27,19 @@ def customer_segments(orders: DataFrame, levels: int = 5) -> DataFrame:
             F.round(F.coalesce(exact_sum("sales"), F.lit(0.0)), 4).alias("sales"),
         )
     )
-    scored = customers
-    for score, measure in MEASURES.items():
-        scored = _with_score(scored, measure, score, levels)
-    return scored.select("customer_id", "last_order", "orders", "sales", *MEASURES, F.concat(*MEASURES).alias("segment"))
+    # All measures are ranked in one pass, as numbers: dates by their day.
+    numbers = {score: F.unix_date(c) if c == "last_order" else F.col(c) for score, c in MEASURES.items()}
+    listed = F.array(*[F.struct(F.lit(score).alias("score"), n.cast("double").alias("number")) for score, n in numbers.items()])
+    measured = customers.select("*", F.inline(listed))
+    counts = measured.groupBy("score", "number").agg(F.count(F.lit(1)).alias("_n"))
+    level = (F.lit(1) + F.floor(F.col("_below") * levels / F.col("_total"))).cast("int")
+    places = with_rows_below(counts, ["score"], "number").select("score", "number", level.alias("level"))
+    return (
+        measured.join(places, ["score", "number"])
+        .groupBy(*customers.columns)
+        .agg(*[F.max(F.when(F.col("score") == score, F.col("level"))).alias(score) for score in MEASURES])
+        .select("*", F.concat(*MEASURES).alias("segment"))
+    )
 
 
 def run_customer_segments(spark: SparkSession, root: str) -> DataFrame:

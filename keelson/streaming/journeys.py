@@ -40,13 +40,14 @@ def visit_table(out: str) -> KeyedTable:
 
 def visits_batch(out: str, batch: DataFrame, epoch: int) -> None:
     spark, table = batch.sparkSession, visit_table(out)
-    usable = batch.where("user_id is not null and ts is not null").distinct()
+    # Each task holds a slice of time, so it drops repeats by itself and writes few days.
+    usable = batch.where("user_id is not null and ts is not null").repartitionByRange("ts").distinct()
     usable.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(f"{out}/log/epoch={epoch}")
     log = spark.read.schema(LOG).parquet(f"{out}/log").where(F.col("epoch") <= epoch)
     arrived = log.where(F.col("epoch") == epoch).groupBy("user_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
 
     gap = F.lit(VISIT_GAP)
-    known = table.read(spark, up_to=epoch - 1).where("events > 0")
+    known = table.read_matching(spark, lambda rows: rows.join(arrived, "user_id", "left_semi"), up_to=epoch - 1).where("events > 0")
     near = known.join(arrived, "user_id").where((F.col("visit_end") > F.col("first") - gap) & (F.col("visit_start") < F.col("last") + gap))
     near.select(*VISITS.names).write.mode("overwrite").parquet(f"{out}/near/epoch={epoch}")
     near = spark.read.schema(VISITS).parquet(f"{out}/near/epoch={epoch}")
