@@ -138,7 +138,8 @@ def store_sessions(tables: dict[str, DataFrame], index: DataFrame, events: DataF
         paths[name] = f"{out}/{name}"
         replace_seasons(tagged.where(F.col("valid")).drop("valid", "event_name"), paths[name], seasons)
     paths["sessions"] = f"{out}/sessions"
-    replace_seasons(index, paths["sessions"], seasons)
+    # The index has a row for every season that is replaced, so whole seasons can be overwritten.
+    write_table(index, paths["sessions"], ["season"], dynamic=True)
     return paths
 
 
