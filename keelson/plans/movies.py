@@ -42,7 +42,7 @@ DROPPED = [
 KEPT = [f.name for f in FILMS.fields if f.name not in DROPPED]
 
 # Lead actors compared by default.
-DEFAULT_ACTORS = ["Meryl Streep", "Leonardo DiCaprio", "Brad Pitt"]
+LEADING_ACTORS = 3
 
 
 def read_films(spark: SparkSession, root: str) -> DataFrame:
@@ -189,21 +189,25 @@ def top_genre_pairs(p: DataFrame, k: int = 5) -> DataFrame:
     return top_k(means, k, [F.col("mean_gross").desc_nulls_last(), F.col("genre_combo")])
 
 
-def by_lead_actors(p: DataFrame, actors: Sequence[str] = DEFAULT_ACTORS) -> DataFrame:
-    """Rows led by any listed actor: one ``isin`` filter rather than a union of scans."""
-    return p.where(F.col("actor_1_name").isin(list(dict.fromkeys(actors)))).select(
-        "actor_1_name", "movie_title", "title_year", "num_critic_for_reviews", "num_user_for_reviews"
-    )
+def by_lead_actors(p: DataFrame, actors: Sequence[str] | None = None) -> DataFrame:
+    """Rows led by any listed actor, by default by the three who lead most rows (ties by name)."""
+    if actors is None:
+        films = p.where(F.col("actor_1_name").isNotNull()).groupBy("actor_1_name").agg(F.count(F.lit(1)).alias("films"))
+        leading = films.orderBy(F.desc("films"), "actor_1_name").limit(LEADING_ACTORS)
+        led = p.join(leading, "actor_1_name", "left_semi")
+    else:
+        led = p.where(F.col("actor_1_name").isin(list(dict.fromkeys(actors))))
+    return led.select("actor_1_name", "movie_title", "title_year", "num_critic_for_reviews", "num_user_for_reviews")
 
 
-def actor_reviews(p: DataFrame, actors: Sequence[str] = DEFAULT_ACTORS) -> DataFrame:
+def actor_reviews(p: DataFrame, actors: Sequence[str] | None = None) -> DataFrame:
     return by_lead_actors(p, actors).groupBy("actor_1_name").agg(
         F.avg("num_critic_for_reviews").alias("mean_critic_reviews"),
         F.avg("num_user_for_reviews").alias("mean_user_reviews"),
     )
 
 
-def actor_reviews_overall(p: DataFrame, actors: Sequence[str] = DEFAULT_ACTORS) -> DataFrame:
+def actor_reviews_overall(p: DataFrame, actors: Sequence[str] | None = None) -> DataFrame:
     return by_lead_actors(p, actors).agg(
         F.avg("num_critic_for_reviews").alias("mean_critic_reviews"),
         F.avg("num_user_for_reviews").alias("mean_user_reviews"),
@@ -419,7 +423,8 @@ SELECT genre_combo, {exact_mean_sql('gross')} AS mean_gross FROM {_GENRES}
 WHERE genre_combo IS NOT NULL GROUP BY genre_combo ORDER BY mean_gross DESC, genre_combo LIMIT 5
 """
 
-_ACTORS_IN = ", ".join("'" + a.replace("'", "''") + "'" for a in DEFAULT_ACTORS)
+_ACTORS_IN = f"""SELECT actor_1_name FROM {_PRICED} WHERE actor_1_name IS NOT NULL
+  GROUP BY actor_1_name ORDER BY count(*) DESC, actor_1_name LIMIT 3"""
 
 BY_LEAD_ACTORS_SQL = f"""
 SELECT actor_1_name, movie_title, title_year, num_critic_for_reviews, num_user_for_reviews

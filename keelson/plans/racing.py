@@ -23,7 +23,10 @@ DRIVER = [*SESSION, "driver"]
 LAP = [*DRIVER, "lap_number"]
 
 # Named timing tables of a session.
-SESSION_TABLES = {"laps": "race_laps", "car_data": "car_samples", "positions": "car_positions"}
+SESSION_TABLES = {
+    "laps": "race_laps", "results": "race_results", "weather": "race_weather", "track_status": "race_track_status",
+    "messages": "race_control_messages", "car_data": "car_samples", "positions": "car_positions",
+}
 
 # Duration and session-clock columns of a lap, in microseconds.
 LAP_TIME_COLUMNS = [

@@ -101,3 +101,10 @@ def test_top_rated_tail_matches_sql(spark, sf001):
     assert_matches_sql(m.run_top_rated_tail(spark, sf001), sf001, m.TOP_RATED_TAIL_SQL)
     ranks = [r.rank for r in m.run_top_rated_tail(spark, sf001).collect()]
     assert ranks == sorted(ranks) and len(ranks) <= 10
+
+
+def test_default_actors_lead_most_rows(spark):
+    led = {"Bo": 2, "Al": 2, "Cy": 2, "Di": 3, None: 9}  # made up for the test
+    rows = [(name, "t", 2000, 1, 1) for name, n in led.items() for _ in range(n)]
+    p = spark.createDataFrame(rows, "actor_1_name string, movie_title string, title_year long, num_critic_for_reviews long, num_user_for_reviews long")
+    assert sorted(r.actor_1_name for r in m.by_lead_actors(p).collect()) == ["Al", "Al", "Bo", "Bo", "Di", "Di", "Di"]

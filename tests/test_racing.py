@@ -86,7 +86,16 @@ def test_lap_speed_stats_boundary_sample_in_both_laps(spark):
 
 def test_unknown_session_table_is_an_error(spark, sf001):
     with pytest.raises(ValueError):
-        r.session_table(spark, sf001, "weather", 2021, 1, "R")
+        r.session_table(spark, sf001, "tyres", 2021, 1, "R")
+
+
+def test_every_session_table_is_served_by_name(spark, sf001):
+    for name, table in r.SESSION_TABLES.items():
+        rows = r.read(spark, sf001, table)
+        key = rows.select(*r.SESSION).first()
+        same = rows.where((rows.season == key.season) & (rows.round_number == key.round_number) & (rows.session == key.session))
+        found = r.session_table(spark, sf001, name, *key)
+        assert found.columns == rows.columns and found.count() == same.count() > 0
 
 
 def test_speed_quantiles_within_rank_error(spark, sf001):
