@@ -55,12 +55,15 @@ def versions(records: DataFrame) -> DataFrame:
     )
 
 
-def add_records(records: DataFrame, out: str, load: int) -> DataFrame:
+def add_records(records: DataFrame, out: str, load: int | None = None) -> DataFrame:
     """Add newly arrived records to the history under ``out`` and return the whole history.
 
-    ``load`` numbers the loads from 0; repeating one replaces what it wrote.
+    Records that the history already has change nothing, so a load can be
+    repeated. ``load`` numbers the loads from 0, by default after the last one
+    stored; giving the number of an earlier load replaces what it wrote.
     """
     spark, table = records.sparkSession, history_table(out)
+    load = table.next_epoch(spark) if load is None else load
     touched = records.select("order_id").distinct()
     known = table.read_matching(spark, lambda rows: rows.join(touched, "order_id", "left_semi"), up_to=load - 1)
     before = known.withColumnRenamed("valid_from", "ingested_at").select(*DELIVERY_ORDERS.names)
@@ -69,8 +72,9 @@ def add_records(records: DataFrame, out: str, load: int) -> DataFrame:
     return table.read(spark)
 
 
-def run_order_history(spark: SparkSession, root: str, out: str | None = None, load: int = 0) -> DataFrame:
-    return add_records(read_table(spark, root, "delivery_orders"), out or run_dir(spark, "delivery_order_history"), load)
+def run_order_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The history after adding the records under ``root`` to the one under ``out``, by default a new one."""
+    return add_records(read_table(spark, root, "delivery_orders"), out or run_dir(spark, "delivery_order_history"))
 
 
 # Reference SQL (DuckDB)

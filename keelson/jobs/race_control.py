@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.jobs.common import write_table
-from keelson.jobs.racing import store_sessions, with_validity
+from keelson.jobs.racing import read_sessions, store_sessions, with_validity
 from keelson.plans.racing import SESSION
 from keelson.session import run_dir
 from keelson.sources import read_table
@@ -47,9 +47,7 @@ def load(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 
 def run_load_session_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     paths = load(spark, root, out or run_dir(spark, "racing_load_session_data"))
-    index = spark.read.parquet(paths["sessions"])
-    keys = {c: F.col(c).cast("bigint") for c in ("season", "round_number")}
-    return index.withColumns(keys).select(*SESSION, "event_name", "valid", *SOURCES)
+    return read_sessions(spark, paths, ", ".join(f"{name} bigint" for name in SOURCES))
 
 
 # Reference SQL (DuckDB)

@@ -143,13 +143,17 @@ def store_sessions(tables: dict[str, DataFrame], index: DataFrame, events: DataF
     return paths
 
 
+def read_sessions(spark: SparkSession, paths: dict[str, str], figures: str) -> DataFrame:
+    """The stored session index with its ``figures``, also if no session was ever stored."""
+    schema = f"season bigint, round_number bigint, session string, event_name string, valid boolean, {figures}"
+    index = spark.read.schema(schema).parquet(paths["sessions"])
+    return index.select(*[column.split()[0] for column in schema.split(", ")])
+
+
 def run_load_timing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     paths = load(spark, root, out or run_dir(spark, "racing_load_timing"))
-    index = spark.read.parquet(paths["sessions"])
-    types = {"season": F.col("season").cast("bigint"), "round_number": F.col("round_number").cast("bigint")}
-    return index.withColumns(types).select(
-        *SESSION, "event_name", "valid", "drivers", "laps", "car_samples", "positions", "first_sample", "last_sample"
-    )
+    counts = "drivers bigint, laps bigint, car_samples bigint, positions bigint"
+    return read_sessions(spark, paths, f"{counts}, first_sample timestamp_ntz, last_sample timestamp_ntz")
 
 
 # Reference SQL (DuckDB)

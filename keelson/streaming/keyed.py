@@ -66,6 +66,13 @@ class KeyedTable:
             markers = markers.where(F.col("epoch") <= up_to)
         return markers.orderBy(F.col("epoch").desc()).first()
 
+    def next_epoch(self, spark: SparkSession) -> int:
+        """The number after every change set and snapshot written so far; 0 for a new table."""
+        stored = [(f"{self.path}/changes", self.schema), (f"{self.path}/markers", MARKER)]
+        found = [_read_partitioned(spark, path, schema, "epoch") for path, schema in stored]
+        last = [df.agg(F.max("epoch")).first()[0] for df in found if df is not None]
+        return max((n for n in last if n is not None), default=-1) + 1
+
     # -- reading ---------------------------------------------------------
 
     def read(

@@ -63,7 +63,8 @@ def test_folding_equals_unicode_case_folding(spark):
 
 def test_json_is_exactly_one_value(spark):
     good = ['{"a":1}', '{"a":1,"a":2}', " [1, 2] ", '"s"', "null"]
-    bad = ['{"a":1} x', '{"a":1}{"b":', "", " ", '{"a":1}]', '{"a":', "1,2", "{'a':1}", '{"a":1},', None]
+    bad = ['{"a":1} x', '{"a":1}{"b":', "", " ", '{"a":1}]', '{"a":', "1,2", "{'a':1}", '{"a":1},', None,
+           '{"a":1},0] junk', "1,0]", '1,"b":0} junk', '1,"c":2', '"x",0] {', "[1],0]]", "{},0]}"]
     found = spark.createDataFrame([(t,) for t in good + bad], "t string").select(is_json(F.col("t"))).collect()
     assert [r[0] for r in found] == [True] * len(good) + [False] * len(bad)
 

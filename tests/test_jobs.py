@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keelson.jobs import delivery, movies, music, racing, sales, store
+from keelson.jobs import delivery, movies, music, race_control, racing, sales, store
 from keelson.plans import movies as movie_plans
 from oracle import assert_matches_sql, duck
 
@@ -79,6 +79,16 @@ def test_input_without_rows_gives_an_empty_table(spark, sf001, tmp_path, job, ta
     assert (report.read, report.quarantined, report.written) == (0, 0, 0)
 
 
+@pytest.mark.parametrize("job", [racing.run_load_timing, race_control.run_load_session_data])
+def test_racing_tables_without_rows_give_an_empty_index(spark, sf001, tmp_path, job):
+    tables = ["race_laps", "car_samples", "car_positions", *[source for source, _ in race_control.SOURCES.values()]]
+    spark.read.parquet(f"{sf001}/race_events.parquet").write.parquet(f"{tmp_path}/in/race_events.parquet")
+    for table in tables:
+        spark.read.parquet(f"{sf001}/{table}.parquet").where("false").write.parquet(f"{tmp_path}/in/{table}.parquet")
+    found, whole = job(spark, f"{tmp_path}/in", f"{tmp_path}/out"), job(spark, sf001, f"{tmp_path}/whole")
+    assert found.count() == 0 and found.schema == whole.schema
+
+
 def test_racing_rerun_of_the_same_input_changes_nothing(spark, sf001, tmp_path):
     out = str(tmp_path / "timing")
     paths = racing.load(spark, sf001, out)

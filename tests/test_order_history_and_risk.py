@@ -31,8 +31,8 @@ def test_several_loads_give_the_history_of_one(spark, tmp_path):
         [record("o1", 3, feedback="late"), record("o1", 1)],
         [record("o3", 2), record("o2", 2)],
     ]
-    for number, rows in enumerate(loads):
-        found = order_history.add_records(spark.createDataFrame(rows, DELIVERY_ORDERS), str(tmp_path), number)
+    for rows in [*loads, loads[1]]:  # the last one comes again
+        found = order_history.add_records(spark.createDataFrame(rows, DELIVERY_ORDERS), str(tmp_path))
     every = spark.createDataFrame([row for rows in loads for row in rows], DELIVERY_ORDERS)
     assert spark_rows(found)[1] == spark_rows(order_history.versions(every))[1]
     changes = {(r.order_id, r.version): (r.is_current, r.changed_columns) for r in found.collect()}
@@ -43,6 +43,15 @@ def test_several_loads_give_the_history_of_one(spark, tmp_path):
     }
 
 
+def test_runs_over_parts_of_a_table_equal_one_over_all(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/delivery_orders.parquet")
+    for number in range(2):
+        part = table.where(f"pmod(xxhash64(order_id, ingested_at, customer_feedback), 2) = {number}")
+        part.write.parquet(f"{tmp_path}/part{number}/delivery_orders.parquet")
+        found = order_history.run_order_history(spark, f"{tmp_path}/part{number}", f"{tmp_path}/out")
+    assert_matches_sql(found, sf001, order_history.ORDER_HISTORY_SQL)
+
+
 def test_risk_is_learnt_from_the_past_and_ignores_later_records(spark):
     past = [record(f"p{i}", 0, rating=1 + i % 5, refund=" YES" if i % 5 < 2 else "no") for i in range(100)]
     new = dt.datetime(2024, 7, 1)
