@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,6 +35,10 @@ LONGEST_KEPT = 2_000
 ROWS_OUT = 512
 #: A space after a printable character always begins a new word, whatever lies around the two.
 BREAK = re.compile("(?<=[!-~]) ")
+#: How byte-level tokenizers split texts into words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Characters whose class is the same in every edition of Unicode that libraries use.
+SETTLED = re.compile("[\x00-\u036f]*")
 
 
 def cuts(text: str) -> list[int]:
@@ -69,6 +74,12 @@ def byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+def merged_in_order(spec: dict) -> bool:
+    """Whether ids count the merges, so that merging by id equals merging by rank."""
+    merges = [pair if isinstance(pair, str) else " ".join(pair) for pair in spec["model"]["merges"]]
+    return all(spec["model"]["vocab"].get(pair.replace(" ", "")) == 256 + n for n, pair in enumerate(merges))
+
+
 class Codec:
     """Encode texts to packed little-endian 32-bit ids, and decode them."""
 
@@ -76,7 +87,8 @@ class Codec:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.chunked = breaks_at_spaces(json.loads(spec))
+        parsed = json.loads(spec)
+        self.chunked = breaks_at_spaces(parsed)
         self.chunks: dict[str, tuple[str, bytes, str] | None] = {}
         self.joins: dict[str, bytes] = {}
         added = {number: token.content for number, token in self.tokenizer.get_added_tokens_decoder().items()}
@@ -85,16 +97,27 @@ class Codec:
         symbols = byte_of_symbol()
         for token, number in self.tokenizer.get_vocab().items():
             self.bytes_of[number] = token.encode() if number in added else bytes(map(symbols.__getitem__, token))
+        self.quick = None
+        if self.chunked and merged_in_order(parsed):
+            ranks = {token: n for n, token in enumerate(self.bytes_of) if n not in added}
+            self.quick = tiktoken.Encoding("chunks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def _plain(self, text: str) -> bytes:
+        """Ids of a text on its own; short texts of settled characters by the quicker of two equal encoders."""
+        if self.quick and len(text) <= LONGEST_KEPT and SETTLED.fullmatch(text) and not any(t in text for t in self.special):
+            return np.array(self.quick.encode_ordinary(text), "<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _chunk(self, chunk: str) -> tuple[str, bytes, str] | None:
         """Text before the first break, ids up to the last one, and text after it; None without a break."""
         if chunk in self.chunks:
             return self.chunks[chunk]
-        places = [found.start() for found in BREAK.finditer(chunk)]
-        parts = (chunk[: places[0]], self._plain(chunk[places[0] : places[-1]]), chunk[places[-1] :]) if places else None
+        first, parts = BREAK.search(chunk), None
+        if first:
+            start, end = first.start(), chunk.rfind(" ")
+            while not BREAK.match(chunk, end):
+                end = chunk.rfind(" ", 0, end)
+            parts = chunk[:start], self._plain(chunk[start:end]), chunk[end:]
         if len(chunk) <= LONGEST_KEPT:
             if len(self.chunks) >= TABLE_CHUNKS:
                 self.chunks.clear()

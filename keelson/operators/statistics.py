@@ -36,7 +36,14 @@ def exact_quantiles(
     df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """Per group: ``values`` (non-null count) and exact, linearly interpolated quantiles."""
-    placed = with_rows_below(value_histogram(df, groups, value), groups, value)
+    return quantiles_from_histogram(value_histogram(df, groups, value), groups, value, probs, names)
+
+
+def quantiles_from_histogram(
+    hist: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """``exact_quantiles`` from the rows ``_n`` of each (group, non-null value)."""
+    placed = with_rows_below(hist, groups, value)
     return placed.groupBy(*groups).agg(
         F.sum("_n").cast("bigint").alias("values"),
         F.min(value).alias("_min"),

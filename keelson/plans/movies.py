@@ -23,7 +23,7 @@ from keelson.operators.dedupe import distinct_with_counts
 from keelson.operators.profiling import column_profile, row_null_count
 from keelson.operators.ranking import last_k, top_k, top_k_ranked
 from keelson.operators.sets import drop_columns
-from keelson.operators.statistics import exact_quantiles, linear_fit
+from keelson.operators.statistics import linear_fit, quantiles_from_histogram
 from keelson.plans.sqltext import exact_mean_sql, round2_sql
 from keelson.session import run_dir
 from keelson.sources import nan_to_null, read_table
@@ -226,10 +226,13 @@ def reviews_by_decade(p: DataFrame) -> DataFrame:
 
 
 def votes_by_decade(p: DataFrame) -> DataFrame:
-    """Count, min, exact quartiles and max of voted users per decade."""
+    """Count, min, exact quartiles and max of voted users per decade, all from one count of films by votes."""
     with_decade = p.withColumn("decade", decade()).where(F.col("decade").isNotNull())
-    q = exact_quantiles(with_decade, ["decade"], "num_voted_users", (0.25, 0.5, 0.75), ("q1", "median", "q3"))
-    films = with_decade.groupBy("decade").agg(F.count(F.lit(1)).alias("films"))
+    hist = with_decade.groupBy("decade", "num_voted_users").agg(F.count(F.lit(1)).alias("_n"))
+    # A condition on the count stays above it, so that both uses share the same shuffle.
+    voted = hist.where(F.when(F.col("num_voted_users").isNotNull(), F.col("_n")) > 0)
+    q = quantiles_from_histogram(voted, ["decade"], "num_voted_users", (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    films = hist.groupBy("decade").agg(F.sum("_n").alias("films"))
     return films.join(q, "decade", "left").select(
         "decade",
         F.col("films").cast("bigint").alias("films"),

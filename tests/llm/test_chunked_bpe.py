@@ -34,6 +34,14 @@ def test_any_mix_of_characters():
     assert codec.decode(np.array(ids, "<u4").tobytes()) == plain.decode(ids, skip_special_tokens=False)
 
 
+def test_both_encoders_class_characters_alike():
+    plain, codec = Tokenizer.from_str(read_tokenizer()), Codec(read_tokenizer())
+    assert codec.quick
+    for code in range(0x370):
+        for text in (f"a{chr(code)}b", f"1{chr(code)}2 {chr(code)}{chr(code)}c", f" {chr(code)} .{chr(code)}."):
+            assert codec.quick.encode_ordinary(text) == plain.encode(text, add_special_tokens=False).ids, code
+
+
 def test_shared_passages_are_encoded_once():
     draw = random.Random(4)
     word = lambda: "".join(draw.choices("abcdefghij", k=6))
