@@ -1,4 +1,4 @@
-"""Join long rows to short lists of keys without moving the long rows."""
+"""Join long rows to short lists of keys without moving the long rows, and name columns for a while."""
 
 from __future__ import annotations
 
@@ -13,3 +13,11 @@ def key_list(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``keys`` computed once; sent to every executor if it has at most ``limit`` rows, else joined by a shuffle."""
     keys = keys.checkpoint()
     return F.broadcast(keys) if keys.count() <= limit else keys
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -12,12 +12,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.joining import unused
+
 ROUNDS = 4
 
-#: What is looked for, in the order in which it is tried at a place of the text.
+#: Countries with account numbers (IBAN) and how many characters these have, country code and check digits included.
+ACCOUNT_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+).split()
+
+
+def account_pattern() -> str:
+    """Account numbers as long as their country has them; for other countries 12 to 35 characters in groups of four."""
+    by_length: dict[int, list[str]] = {}
+    for entry in ACCOUNT_LENGTHS:
+        by_length.setdefault(int(entry[2:]), []).append(entry[:2])
+    known = [rf"(?:{'|'.join(countries)})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in by_length.items()]
+    others = rf"(?!{'|'.join(entry[:2] for entry in ACCOUNT_LENGTHS)})[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return rf"\b(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*known, others])})\b"
+
+
+#: What is looked for, in the order in which it is tried at a place of the text. Repeated groups have
+#: bounds (a host name has 127 parts at most), as Java's matcher goes one call deeper for each repeat.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.){1,126}[A-Za-z]{2,}",
+    "iban": account_pattern(),
     "date": r"(?<![\d.-])(?:18|19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
@@ -192,24 +214,19 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     text = F.col("text").cast("string")
     found = F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1))
-    values = F.when(text.rlike("[0-9@]"), found)
-    changed = F.transform(F.col("_values"), lambda v: pseudonym(v, key))
+    values, changed = unused(docs, "_values"), unused(docs, "_changed")
+    pseudonyms = F.transform(F.col(values), lambda v: pseudonym(v, key))
     whole = F.array_join(
-        F.zip_with(
-            F.split(text, ANY, -1), F.col("_changed"), lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))
-        ),
-        "",
-    )
-    some = F.coalesce(F.size("_values"), F.lit(0)) > 0
-    differing = F.size(
-        F.filter(F.arrays_zip("_values", "_changed"), lambda v: v["_values"] != v["_changed"])
+        F.zip_with(F.split(text, ANY, -1), F.col(changed), lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), ""
     )
+    some = F.coalesce(F.size(values), F.lit(0)) > 0
+    differing = F.size(F.filter(F.zip_with(values, changed, lambda a, b: a != b), lambda differs: differs))
     return (
-        docs.withColumn("_values", values)
-        .withColumn("_changed", F.when(some, changed))
+        docs.withColumn(values, F.when(text.rlike("[0-9@]"), found))
+        .withColumn(changed, F.when(some, pseudonyms))
         .withColumn("text", F.when(some, whole).otherwise(text))
         .withColumn("n_replaced", F.when(some, differing).otherwise(0))
-        .drop("_values", "_changed")
+        .drop(values, changed)
     )
 
 

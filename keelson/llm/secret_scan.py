@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.joining import unused
 from keelson.session import run_dir
 
 KINDS = ("assign", "access", "hex")
@@ -99,7 +100,7 @@ def update_ledger(contents: DataFrame, ledger: str) -> DataFrame:
         .dropDuplicates(["blob"])
     )
     unseen.mapInPandas(_scan, LEDGER).write.mode("append").parquet(ledger)
-    return spark.read.schema(LEDGER).parquet(ledger).where(current).select("blob", "spans")
+    return spark.read.schema(LEDGER).parquet(ledger).where(current).dropDuplicates(["blob"]).select("blob", "spans")
 
 
 def scan_documents(docs: DataFrame, ledger: str) -> DataFrame:
@@ -119,29 +120,25 @@ def redact(docs: DataFrame, ledger: str, mark: str = "[secret]") -> DataFrame:
     Overlapping spans are replaced together. Rows without a secret, null texts
     included, pass through.
     """
-    findings = (
-        update_ledger(docs.select("text"), ledger)
-        .where(F.size("spans") > 0)
-        .select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    )
-    if (findings.agg(F.sum(F.size("_spans"))).first()[0] or 0) <= BROADCAST_SPANS:
+    blob, spans, done = (unused(docs, name) for name in ("_blob", "_spans", "_done"))
+    findings = update_ledger(docs.select("text"), ledger).where(F.size("spans") > 0).toDF(blob, spans)
+    if (findings.agg(F.sum(F.size(spans))).first()[0] or 0) <= BROADCAST_SPANS:
         findings = F.broadcast(findings)
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        later = span["start"] >= done["at"]
+    def cut(so_far: Column, span: Column) -> Column:
+        gap = F.substring(F.col("text"), so_far["at"] + 1, span["start"] - so_far["at"])
+        later = span["start"] >= so_far["at"]
         return F.struct(
-            F.when(later, F.concat(done["kept"], gap, F.lit(mark))).otherwise(done["kept"]).alias("kept"),
-            F.greatest(done["at"], span["end"]).alias("at"),
+            F.when(later, F.concat(so_far["kept"], gap, F.lit(mark))).otherwise(so_far["kept"]).alias("kept"),
+            F.greatest(so_far["at"], span["end"]).alias("at"),
         )
 
     begin = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
-    done = F.aggregate("_spans", begin, cut)
-    rest = F.substring(F.col("text"), F.col("_done.at") + 1, F.length("text"))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat("_done.kept", rest))
+    rest = F.substring(F.col("text"), F.col(done)["at"] + 1, F.length("text"))
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.concat(F.col(done)["kept"], rest))
     return (
-        docs.join(findings, blob_id(docs["text"]) == F.col("_blob"), "left")
-        .withColumn("_done", done)
+        docs.join(findings, blob_id(docs["text"]) == F.col(blob), "left")
+        .withColumn(done, F.aggregate(spans, begin, cut))
         .withColumn("text", text)
         .select(*docs.columns)
     )

@@ -12,9 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Path folders of a URL that are looked up; deeper patterns are cut to so many when listed.
-PATH_DEPTH = 4
-
 
 def _split_url(url: Column) -> tuple[Column, Column]:
     """Host names and path folders of a URL or pattern, in lower case and as written."""
@@ -31,18 +28,18 @@ def _split_url(url: Column) -> tuple[Column, Column]:
 def pattern_key(pattern: Column) -> Column:
     """A pattern in the form that ``url_keys`` looks up; empty if it names no host."""
     names, folders = _split_url(pattern)
-    return F.concat_ws("/", F.array_join(names, "."), F.slice(folders, 1, PATH_DEPTH))
+    return F.concat_ws("/", F.array_join(names, "."), folders)
 
 
-def url_keys(url: Column) -> Column:
-    """All patterns that cover a URL: its host names from any name on, and each with the start of the path."""
+def url_keys(url: Column, depth: int) -> Column:
+    """All patterns of up to ``depth`` folders that cover a URL: its host names from any name on, and each with the start of the path."""
     names, folders = _split_url(url)
     hosts = F.transform(
         F.sequence(F.lit(1), F.size(names)),
         lambda i: F.array_join(F.slice(names, i, F.size(names)), "."),
     )
-    depth = F.least(F.size(folders), F.lit(PATH_DEPTH))
-    starts = F.transform(F.sequence(F.lit(0), depth), lambda n: F.slice(folders, F.lit(1), n))
+    deepest = F.least(F.size(folders), F.lit(depth))
+    starts = F.transform(F.sequence(F.lit(0), deepest), lambda n: F.slice(folders, F.lit(1), n))
     keys = F.transform(hosts, lambda host: F.transform(starts, lambda start: F.concat_ws("/", host, start)))
     return F.array_distinct(F.flatten(keys))
 
@@ -79,11 +76,12 @@ def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:
     judged once. A capture without a URL or time is not blocked. Repeated rows stay repeated.
     """
     asked = captures.select("url", "fetched_at").where("url is not null and fetched_at is not null").distinct()
-    keyed = asked.select("*", F.explode(url_keys(F.col("url"))).alias("key"))
     held = (F.col("fetched_at") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))
     )
     intervals = validity(entries)
+    depth = intervals.agg(F.max(F.size(F.split("key", "/")) - 1)).first()[0] or 0
+    keyed = asked.select("*", F.explode(url_keys(F.col("url"), depth)).alias("key"))
     rank = F.struct(
         F.length("key").alias("length"), (F.col("action") == "allow").alias("allowed"), "key", "action", "list", "valid_from"
     )
@@ -94,7 +92,7 @@ def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.max(rank).alias("best"))
         .select("url", "fetched_at", "best")
     )
-    return captures.join(verdicts, ["url", "fetched_at"], "left").select(
+    return captures.select("page_id", "url", "fetched_at").join(verdicts, ["url", "fetched_at"], "left").select(
         "page_id",
         "url",
         "fetched_at",

@@ -36,6 +36,27 @@ def test_values_keep_their_format(spark):
     assert not set(re.findall(r"\d{3,}", given)) & set(re.findall(r"\d{3,}", got))
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Public example numbers, and one of a country without a known length.
+    numbers = ["AT61 1904 3002 3457 3201", "ES9121000418450200051332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "ZZ65 1234 5678 9012"]
+    assert all(map(iban, numbers))
+    texts_of = {number: f"{number}, EUR" if number.startswith("ZZ") else f"{number} EUR 50 BIC" for number in numbers}
+    for (got, n), number in zip(texts(spark, *texts_of.values()), numbers):
+        assert n == 1 and got[len(number) :] == texts_of[number][len(number) :] and number not in got and iban(got[: len(number)])
+
+
+def test_very_long_host_names_and_numbers(spark):
+    for text in ("x@" + "a." * 100_000 + "com", "+1" + " 1" * 100_000, "GB82" + " 1234" * 50_000, "1." * 100_000):
+        (got, _), = texts(spark, text)
+        assert len(got) == len(text)
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    rows = spark.createDataFrame([(1, "a@b.example", 7, "x")], "doc_id long, text string, _values long, _CHANGED string")
+    found = pseudonymise(rows, "key")
+    assert found.columns == [*rows.columns, "n_replaced"] and found.first()[2:] == (7, "x", 1)
+
+
 def test_equal_values_stay_linked_and_others_apart(spark):
     given = [f"id {n} at 10.0.{n % 256}.{n // 256}" for n in range(600)]
     got = [re.search(r"at (.*)", t)[1] for t, _ in texts(spark, *given)]

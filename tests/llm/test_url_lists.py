@@ -18,6 +18,7 @@ def test_verdict_is_that_of_the_fetch_time(spark):
             ("n", None, "block", day(1), True),
             ("n", "later.example", "block", None, True),
             ("l", "Bad.example", "block", day(5), True),
+            ("l", "deep.example/2024/05/12/news/one-page", "block", day(1), True),
         ],
         "list string, pattern string, action string, at timestamp, listed boolean",
     )
@@ -29,6 +30,8 @@ def test_verdict_is_that_of_the_fetch_time(spark):
         (5, "https://bad.example/good/page", day(6), True, "bad.example"),
         (6, "http://notbad.example/", day(6), False, None),
         (7, "http://tie.example/a", day(6), False, "tie.example"),
+        (10, "http://www.deep.example/2024/05/12/news/one-page/2?x", day(6), True, "deep.example/2024/05/12/news/one-page"),
+        (11, "http://deep.example/2024/05/12/news/other-page", day(6), False, None),
         (8, None, day(6), False, None),
         (9, "http://bad.example", None, False, None),
         (9, "http://bad.example", None, False, None),
@@ -37,5 +40,6 @@ def test_verdict_is_that_of_the_fetch_time(spark):
     captures = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, fetched_at timestamp")
     found = [(r.page_id, r.url, r.fetched_at, r.blocked, r.decided_by) for r in judge(captures, entries).collect()]
     assert sorted(found, key=str) == sorted(rows, key=str)
+    assert judge(captures.selectExpr("*", "1 as best", "'x' as list"), entries).count() == len(rows)
     assert judge(captures.where("false"), entries).count() == 0
     assert judge(captures, entries.where("false")).where("blocked").count() == 0
