@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 TRAINING_PAGES = 2000
 #: No place or tag weighs more than this, however one-sided the training pages are.
 STRONGEST = 3.0
-#: What a word gains inside, and loses outside, the element that a page marks as its main text.
-MARKED = 6.0
+#: What a word gains inside, and loses outside, the element that a page marks as its main text: as much as any place.
+MARKED = STRONGEST
+#: A mark counts if it holds at least this share of the words outside furniture; teasers are marked articles, too.
+MARKED_SHARE = 0.5
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"""
-    r"""|<(?P<raw>script|style|noscript|template|textarea|svg|math|iframe|select|object)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select|object)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<close>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)"""
     r"""|(?P<text>[^<]+|<)""",
     re.DOTALL | re.IGNORECASE,
@@ -45,12 +47,18 @@ SPACES = {"br", "img", "td", "th"}
 #: Elements that never hold main text, and words of class, id or role that say so of others.
 ASIDE = set("aside button dialog footer form head menu nav".split())
 ASIDE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies discussion disqus footer form"
-    " login masthead menu menubar modal nav navbar navigation newsletter notice notification pager"
-    " pagination paywall popup promo promotion recommended related replies respond search share sharing"
-    " sidebar signup skip social sponsor sponsored subscribe subscription teaser toolbar widget".split()
+    "alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo footer form login masthead"
+    " menu menubar modal nav navbar navigation notice notification pager pagination paywall popup promo promotion"
+    " recommended signup skip subscribe subscription teaser toolbar widget".split()
 )
+#: Words that say so even beside one of MAIN_WORDS, as in "post-comments" or "ad-content".
+ALWAYS_ASIDE_WORDS = set(
+    "ad ads advert advertisement advertising adverts comment comments cookie cookies disqus newsletter replies respond"
+    " sidebar sponsor sponsored".split()
+)
+#: Words that say so only with others of their kind, as in "social-links" but not in "social-impact".
+TOPIC_WORDS = set("discussion related search share sharing social".split())
+LIST_WORDS = set("area bar block box button buttons container icon icons items links list panel posts section wrapper".split())
 MAIN_WORDS = set("article articlebody body content entry main post story text".split())
 #: How a page marks its main text, best first.
 MARKS = ("article", "main")
@@ -70,7 +78,10 @@ def _is_aside(name: str, attributes: str, inside: bool) -> bool:
     if HIDDEN.search(attributes):
         return True
     words = _hints(attributes)
-    return bool(words & ASIDE_WORDS) and not words & MAIN_WORDS
+    if words & ALWAYS_ASIDE_WORDS:
+        return True
+    topics = words & TOPIC_WORDS and words <= TOPIC_WORDS | LIST_WORDS | ASIDE_WORDS
+    return bool(words & ASIDE_WORDS or topics) and not words & MAIN_WORDS
 
 
 class Page:
@@ -78,19 +89,27 @@ class Page:
 
     parts holds (kind, key, text, inside): kind is "tag" or "words", key the tag
     or the place of the words, inside tells whether the page marks that place as
-    its main text. marked is None if the page marks none.
+    its main text. marked is None if the page marks none, or only a lesser part
+    of its words.
     """
 
     def __init__(self, source: str):
-        lowered = source.lower()
-        self.marked = next((m for m in MARKS if f"<{m}" in lowered), None)
-        self.parts: list[tuple[str, str, str, bool]] = []
-        stack: list[tuple[str, bool, bool]] = []  # name, furniture, inside the marked element
+        found = list(self._read(source))
+        words = Counter()
+        for kind, _, text, marks in found:
+            if kind == "words":
+                words.update(dict.fromkeys(["all", *marks], len(text.split())))
+        self.marked = next((m for m in MARKS if words[m] and words[m] >= MARKED_SHARE * words["all"]), None)
+        self.parts = [(kind, key, text, self.marked in marks) for kind, key, text, marks in found]
+
+    def _read(self, source: str) -> Iterator[tuple[str, str, str, tuple[str, ...]]]:
+        """The parts with the marks around each in place of inside."""
+        stack: list[tuple[str, bool, tuple[str, ...]]] = []  # name, furniture, marks around
         for token in TOKEN.finditer(source):
-            aside, inside = stack[-1][1:] if stack else (False, False)
+            aside, inside = stack[-1][1:] if stack else (False, ())
             if token["text"] is not None:
                 if not aside:
-                    self.parts.append(("words", self._place(stack), token["text"], inside))
+                    yield "words", self._place(stack), token["text"], inside
                 continue
             if not token["name"]:
                 continue
@@ -106,15 +125,16 @@ class Page:
                         stack.pop()
                     if stack and stack[-1][0] == name and name in ("li", "dt", "dd", "td", "th", "tr"):
                         stack.pop()
-                    aside, inside = stack[-1][1:] if stack else (False, False)
-                inside = inside or name == self.marked
-                aside = aside or _is_aside(name, token["attributes"], inside)
+                    aside, inside = stack[-1][1:] if stack else (False, ())
+                aside = aside or _is_aside(name, token["attributes"], bool(inside) or name in MARKS)
+                if name in MARKS and not aside:
+                    inside = (*inside, name)
                 stack.append((name, aside, inside))
             if not aside:
-                self.parts.append(("tag", name, "", inside))
+                yield "tag", name, "", inside
 
     @staticmethod
-    def _place(stack: list[tuple[str, bool, bool]]) -> str:
+    def _place(stack: list[tuple[str, bool, tuple[str, ...]]]) -> str:
         """The nearest block of a word, and whether it is part of a link."""
         block = next((name for name, *_ in reversed(stack) if name in BLOCKS), "none")
         return f"{block} link" if any(name == "a" for name, *_ in stack) else block

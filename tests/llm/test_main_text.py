@@ -28,3 +28,24 @@ def test_main_text_with_and_without_marked_pages(spark):
 
 def test_very_long_page():
     assert len(main_text("<p>" + "word " * 400_000, {}).split()) == 400_000
+
+
+def test_marks_that_do_not_hold_the_main_text(spark):
+    weight = train(spark.createDataFrame([(MARKED,)], "html string"))
+    story = "<h1>Title</h1>" + "".join(f"<p>Paragraph {n} has quite a few words to read.</p>" for n in range(9))
+    text = main_text(f"<body><div>{story}</div></body>", weight)
+    assert text.startswith("Title\n\nParagraph 0") and text.endswith("read.") and text.count("\n\n") == 9
+    for other in (
+        "<!-- <article> -->", "<script>x = '<article>'</script>", "<aside><article>Read also</article></aside>",
+        '<article class="card"><h2>Another story</h2></article>',
+    ):
+        assert main_text(f"<body>{other}<div>{story}</div></body>", weight).endswith(text), other
+        assert text in main_text(f"<body><div>{story}</div>{other}</body>", weight), other
+
+
+def test_furniture_inside_an_article():
+    page = (
+        '<article><p>One.</p><div class="ad-content">Buy</div><div class="social-impact"><p>Two.</p></div><div class="social-links">Share</div>'
+        '<p>Three <math><mi>x</mi></math>.</p><section class="post-comments"><div class="comment-body">I disagree</div></section></article>'
+    )
+    assert main_text(page, {}) == "One.\n\nTwo.\n\nThree x."
