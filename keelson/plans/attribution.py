@@ -20,13 +20,17 @@ RESULT = "event_type string, paths bigint, removal_effect double, share double,
 
 
 def daily_steps(events: DataFrame) -> DataFrame:
-    """Distinct usable events with the step before on the same day and the day's purchases before."""
+    """Distinct usable events with the step before on the same day and the day's purchases before.
+
+    Events are dealt out once, by user and day, for all that is counted from them.
+    """
     day = Window.partitionBy("user_id", "day").orderBy(*ORDER)
     bought = F.count_if(F.col("event_type") == PURCHASE).over(day.rowsBetween(Window.unboundedPreceding, -1))
     return (
         events.where("user_id is not null and ts is not null and event_type is not null")
-        .distinct()
         .withColumn("day", F.to_date("ts"))
+        .repartition("user_id", "day")
+        .distinct()
         .withColumns({"before": F.lag("event_type").over(day), "bought": bought})
     )
 
@@ -97,10 +101,16 @@ def attribution(events: DataFrame) -> DataFrame:
     once. Only counts by kind of step reach the driver, which solves the chain.
     """
     steps = daily_steps(events)
-    counts = {(r.state, r.next_state): r.moves for r in moves(steps).collect()}
-    paths = {r.event_type: r.paths for r in paths_with(steps).collect()}
-    value = exact_sum(F.nanvl("value", F.lit(0.0)))
-    total = steps.where(F.col("event_type") == PURCHASE).agg(F.count(F.lit(1)).alias("n"), F.coalesce(value, F.lit(0.0)).alias("value")).first()
+    value = F.coalesce(exact_sum(F.nanvl("value", F.lit(0.0))), F.lit(0.0))
+    parts = [
+        moves(steps).withColumn("part", F.lit("moves")),
+        paths_with(steps).select(F.col("event_type").alias("state"), "paths", F.lit("paths").alias("part")),
+        steps.where(F.col("event_type") == PURCHASE).agg(F.count(F.lit(1)).alias("n"), value.alias("value")).withColumn("part", F.lit("total")),
+    ]
+    found = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True).collect()
+    counts = {(r.state, r.next_state): r.moves for r in found if r.part == "moves"}
+    paths = {r.state: r.paths for r in found if r.part == "paths"}
+    total = next(r for r in found if r.part == "total")
     effects = removal_effects(counts)
     summed = sum(effect or 0.0 for effect in effects.values())
     rows = []

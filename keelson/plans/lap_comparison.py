@@ -22,8 +22,9 @@ def travelled(fast: DataFrame, car: DataFrame) -> DataFrame:
     moments = inside.groupBy(*LAP, *BOUNDS, "session_time_us").agg(F.avg("speed").alias("speed"))
     lap = Window.partitionBy(*LAP).orderBy("session_time_us")
     start = F.when(F.row_number().over(lap) == 1, F.col("lap_start_time_us")).otherwise(F.col("session_time_us"))
-    end = F.coalesce(F.lead("session_time_us").over(lap), F.col("time_us"))
-    driven = moments.withColumns({"start": start, "end": end}).withColumn(
+    later = F.lead("session_time_us").over(lap)
+    legs = {"start": start, "end": F.coalesce(later, F.col("time_us")), "is_last": later.isNull()}
+    driven = moments.withColumns(legs).withColumn(
         "after", F.sum(F.col("speed") * (F.col("end") - F.col("start"))).over(lap)
     )
     whole = Window.partitionBy(*LAP)
@@ -41,20 +42,16 @@ def stretch_times(fast: DataFrame, car: DataFrame, stretches: int) -> DataFrame:
         F.greatest(F.floor(F.col("before") / F.col("part")), F.lit(1)),
         F.least(F.ceil(F.col("after") / F.col("part")), F.lit(stretches - 1)),
     )
+    ends = F.when(F.col("is_last"), F.array(F.lit(stretches).cast("bigint"))).otherwise(F.array())
     target = F.col("distance") * F.col("stretch")
-    cuts = (
-        driven.where("speed > 0")
-        .withColumn("stretch", F.explode(near))
-        .where(F.col("stretch").between(1, stretches - 1))
-        .where((F.col("before") * stretches <= target) & (target < F.col("after") * stretches))
-        .withColumn("at", F.col("start") + (target / stretches - F.col("before")) / F.col("speed"))
-    )
-    ends = driven.select(*LAP, *BOUNDS).distinct().withColumns({"stretch": F.lit(stretches).cast("bigint"), "at": F.col("time_us").cast("double")})
+    here = (F.col("before") * stretches <= target) & (target < F.col("after") * stretches)
+    inner = F.col("stretch") < stretches
+    at = F.col("start") + (target / stretches - F.col("before")) / F.nullif("speed", F.lit(0.0))
+    elapsed = (F.when(inner, at).otherwise(F.col("time_us")) - F.col("lap_start_time_us")) / 1e6
     lap = Window.partitionBy(*LAP).orderBy("stretch")
-    elapsed = (F.col("at") - F.col("lap_start_time_us")) / 1e6
     return (
-        cuts.select(*LAP, *BOUNDS, "stretch", "at")
-        .union(ends)
+        driven.withColumn("stretch", F.explode(F.concat(F.filter(near, lambda k: k.between(1, stretches - 1)), ends)))
+        .where(~inner | here)
         .select(*LAP, "lap_time_us", F.col("stretch").cast("int").alias("stretch"), elapsed.alias("elapsed"))
         .withColumn("time_s", F.col("elapsed") - F.lag("elapsed", 1, 0.0).over(lap))
     )
@@ -63,15 +60,14 @@ def stretch_times(fast: DataFrame, car: DataFrame, stretches: int) -> DataFrame:
 def lap_comparison(laps: DataFrame, car: DataFrame, stretches: int = 20) -> DataFrame:
     """Each driver's fastest lap against the session's best, stretch by stretch of equal distance."""
     times = stretch_times(driver_fastest_laps(laps), car, stretches)
-    best = times.groupBy(*SESSION).agg(F.min_by("driver", F.struct("lap_time_us", "driver")).alias("benchmark_driver"))
-    marked = times.join(best, SESSION)
-    against = marked.where("driver = benchmark_driver").select(
-        *SESSION, "stretch", F.col("time_s").alias("best_s"), F.col("elapsed").alias("best_elapsed")
-    )
-    return marked.join(against, [*SESSION, "stretch"]).select(
+    session = Window.partitionBy(*SESSION)
+    best = F.min(F.struct("lap_time_us", "driver")).over(session)["driver"]
+    stretch = Window.partitionBy(*SESSION, "stretch")
+    of_best = lambda c: F.max(F.when(F.col("driver") == F.col("benchmark_driver"), F.col(c))).over(stretch)
+    return times.withColumn("benchmark_driver", best).select(
         *LAP, "stretch", "benchmark_driver", "time_s",
-        (F.col("time_s") - F.col("best_s")).alias("time_lost_s"),
-        (F.col("elapsed") - F.col("best_elapsed")).alias("total_lost_s"),
+        (F.col("time_s") - of_best("time_s")).alias("time_lost_s"),
+        (F.col("elapsed") - of_best("elapsed")).alias("total_lost_s"),
     )
 
 
