@@ -100,7 +100,10 @@ def update_ledger(contents: DataFrame, ledger: str) -> DataFrame:
         .dropDuplicates(["blob"])
     )
     unseen.mapInPandas(_scan, LEDGER).write.mode("append").parquet(ledger)
-    return spark.read.schema(LEDGER).parquet(ledger).where(current).dropDuplicates(["blob"]).select("blob", "spans")
+    # Two scans at once can both store a content. The key is rebuilt after that, so that a join gets a shuffle
+    # of its own, whose partitions Spark can split where one content has very many copies.
+    found = spark.read.schema(LEDGER).parquet(ledger).where(current).dropDuplicates(["blob"])
+    return found.select(F.concat("blob", F.lit("")).alias("blob"), "spans")
 
 
 def scan_documents(docs: DataFrame, ledger: str) -> DataFrame:
