@@ -53,23 +53,23 @@ def minute_totals(samples: DataFrame) -> DataFrame:
     )
 
 
-def _log(spark: SparkSession, out: str, up_to: int, rounds: DataFrame) -> DataFrame:
-    """Samples of the log up to ``up_to`` for the given (season, round_number) pairs.
+def read_log(spark: SparkSession, path: str, columns: StructType, up_to: int, rounds: DataFrame) -> DataFrame:
+    """Samples of a log, with their ``epoch``, up to one epoch and for the given (season, round_number) pairs.
 
     The log is partitioned by epoch, season and round. The touched pairs are
     few (bounded by the event calendar, not by the data), so they are read
     into static partition filters and the other rounds' files are never opened.
     """
-    schema = StructType([*CAR_SAMPLES.fields, StructField("epoch", LongType())])
+    schema = StructType([*columns.fields, StructField("epoch", LongType())])
     try:
-        log = spark.read.schema(schema).parquet(f"{out}/samples")
+        log = spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], CAR_SAMPLES)
+        return spark.createDataFrame([], schema)
     pairs = [(r.season, r.round_number) for r in rounds.collect()]
     if not pairs:
-        return spark.createDataFrame([], CAR_SAMPLES)
+        return spark.createDataFrame([], schema)
     seasons = sorted({p[0] for p in pairs})
     round_numbers = sorted({p[1] for p in pairs})
     pruned = log.where(
@@ -77,8 +77,8 @@ def _log(spark: SparkSession, out: str, up_to: int, rounds: DataFrame) -> DataFr
     )
     # The semi-join side is built from the pairs already in hand, so its size
     # is known here rather than re-derived from the batch.
-    touched = spark.createDataFrame(pairs, StructType([CAR_SAMPLES["season"], CAR_SAMPLES["round_number"]]))
-    return pruned.join(F.broadcast(touched), ["season", "round_number"], "left_semi").drop("epoch")
+    touched = spark.createDataFrame(pairs, StructType([columns["season"], columns["round_number"]]))
+    return pruned.join(F.broadcast(touched), ["season", "round_number"], "left_semi")
 
 
 def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
@@ -97,8 +97,8 @@ def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
         return
     start, end = (F.lit(str(minute)).cast("timestamp_ntz") for minute in (first, last))
     span = (F.col("sample_time") >= start) & (F.col("sample_time") < end + F.expr("interval 1 minute"))
-    log = _log(spark, out, epoch, rounds).where(span).withColumn("minute", _minute())
-    affected = log.join(touched, MINUTE_KEYS, "left_semi").drop("minute").distinct()
+    log = read_log(spark, f"{out}/samples", CAR_SAMPLES, epoch, rounds).where(span).withColumn("minute", _minute())
+    affected = log.join(touched, MINUTE_KEYS, "left_semi").drop("minute", "epoch").distinct()
     table = minute_table(out)
     table.append(minute_totals(affected), epoch)
     table.maybe_compact(spark, epoch, COMPACT_EVERY)

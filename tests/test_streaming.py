@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.sources import read_table
-from keelson.streaming import delivery, music, racing, store
+from keelson.streaming import delivery, music, placement, racing, store
 from oracle import assert_matches_sql
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     (delivery.run_hourly_orders_stream, delivery.HOURLY_ORDERS_STREAM_SQL),
     (music.run_latest_reply_stream, music.LATEST_REPLY_STREAM_SQL),
     (racing.run_telemetry_stream, racing.TELEMETRY_STREAM_SQL),
+    (placement.run_live_telemetry_stream, placement.LIVE_TELEMETRY_SQL),
     (store.run_incremental_load, store.INCREMENTAL_LOAD_SQL),
 ]
 
