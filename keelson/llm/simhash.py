@@ -97,14 +97,22 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def fingerprint_links(prints: DataFrame, distance: int = 4, segments: int = 12) -> DataFrame:
-    """All pairs (a, b) of distinct values in column ``fp`` within ``distance`` bits.
+def fingerprint_links(
+    prints: DataFrame, distance: int = 4, segments: int = 12, spanning: bool = False
+) -> DataFrame:
+    """All pairs (a, b) of distinct values in column ``fp`` within ``distance`` bits, a < b.
 
     Candidates share a signature of the segment ring; a candidate must then
     keep within the proportional budget of every chain from its start segment
     before all 64 bits are compared. No link is lost, and only pairs that pass
     every check leave the join. More segments give more, but longer signatures,
     which suits larger inputs.
+
+    With ``spanning`` the links are fewer but join the same values into
+    components: of the values that share a signature, those close to the least
+    one are linked to it and not to each other. Only values far from it are
+    compared with all. A large group of near copies then gives a few links a
+    value instead of every pair.
     """
     chains, signatures = _ring_masks(distance, segments)
     fp = F.col("fp")
@@ -123,7 +131,15 @@ def fingerprint_links(prints: DataFrame, distance: int = 4, segments: int = 12)
             )
         ).alias("s"),
     ).select("fp", "s.*")
-    a, b = signed.alias("a"), signed.alias("b")
+    each_once = F.col("a.fp") < F.col("b.fp")
+    first = signed
+    if spanning:
+        heads = signed.groupBy("part", "bits").agg(F.min("fp").alias("head"))
+        close = F.bit_count(F.col("fp").bitwiseXOR(F.col("head"))) <= distance
+        signed = signed.join(heads, ["part", "bits"]).withColumn("close", close)
+        first = signed.where("not close")
+        each_once = F.col("b.close") | each_once
+    a, b = first.alias("a"), signed.alias("b")
     differing = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     within = F.lit(True)
     budget = -1
@@ -135,11 +151,12 @@ def fingerprint_links(prints: DataFrame, distance: int = 4, segments: int = 12)
         chain = differing.bitwiseAND(F.get(masks, F.col("a.start")))
         within = (F.bit_count(chain) <= budget) & within
     same = (F.col("a.part") == F.col("b.part")) & (F.col("a.bits") == F.col("b.bits"))
-    return (
-        a.join(b, same & (F.col("a.fp") < F.col("b.fp")) & within)
-        .select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
-        .distinct()
+    links = a.join(b, same & each_once & within).select(
+        F.least("a.fp", "b.fp").alias("a"), F.greatest("a.fp", "b.fp").alias("b")
     )
+    if spanning:
+        links = links.union(signed.where("close and fp > head").select(F.col("head").alias("a"), F.col("fp").alias("b")))
+    return links.distinct()
 
 
 def near_duplicates(docs: DataFrame, distance: int = 4, segments: int = 12) -> DataFrame:
@@ -154,7 +171,7 @@ def near_duplicates(docs: DataFrame, distance: int = 4, segments: int = 12) -> D
     """
     prints = docs.select("doc_id", fingerprint("text").alias("fp")).checkpoint()
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("low"))
-    found = connected_components(fingerprint_links(classes.select("fp"), distance, segments))
+    found = connected_components(fingerprint_links(classes.select("fp"), distance, segments, spanning=True))
     members = classes.join(found, F.col("fp") == F.col("node"), "left").select(
         "fp", "low", F.coalesce("component", "fp").alias("component")
     )

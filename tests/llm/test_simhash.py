@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -40,6 +41,45 @@ def test_links_equal_all_pairs(spark, segments):
     assert got == want
 
 
+def _components(links):
+    """Least value reachable from each linked one, by repeated passes over the links."""
+    low = {v: v for link in links for v in link}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            least = min(low[a], low[b])
+            changed |= low[a] != least or low[b] != least
+            low[a] = low[b] = least
+    return low
+
+
+@pytest.mark.parametrize("segments", [5, 12])
+def test_spanning_links_join_the_same_values(spark, segments):
+    draw = random.Random(4)
+    values = set()
+    for _ in range(40):
+        # Chains whose ends are far apart, and groups around one value.
+        at = draw.getrandbits(64)
+        for _ in range(12):
+            values |= {at, at ^ sum(1 << b for b in draw.sample(range(64), 4))}
+            at ^= sum(1 << b for b in draw.sample(range(64), draw.choice([0, 3, 4])))
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    prints = spark.createDataFrame([(v,) for v in signed], "fp long")
+    every = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 4}
+    some = {tuple(r) for r in fingerprint_links(prints, 4, segments, spanning=True).collect()}
+    assert some <= every and _components(some) == _components(every)
+
+
+def test_a_large_group_gives_few_spanning_links(spark):
+    group = [sum(1 << b for b in bits) for bits in itertools.combinations(range(55), 2)]
+    prints = spark.createDataFrame([(v,) for v in group], "fp long")
+    links = fingerprint_links(prints, spanning=True)
+    assert links.count() < 40 * len(group)
+    found = {r.node for r in connected_components(links).collect()}
+    assert len(found) == len(group) - 1
+
+
 def test_components_of_a_chain_a_star_and_a_circle(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(201, 200), (202, 201), (200, 202), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
