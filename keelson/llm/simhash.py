@@ -159,7 +159,9 @@ def fingerprint_links(
     return links.distinct()
 
 
-def near_duplicates(docs: DataFrame, distance: int = 4, segments: int = 12) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, distance: int = 4, segments: int = 12, spanning: bool = False
+) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every row of ``docs``.
 
     Reads columns doc_id and text. Fingerprints within ``distance`` bits are
@@ -167,11 +169,12 @@ def near_duplicates(docs: DataFrame, distance: int = 4, segments: int = 12) -> D
     own included. Copies are folded into their fingerprint first, so a group of
     equal texts costs one comparison. A null or empty text has fingerprint zero,
     linked like any other. Repeated rows stay repeated. A null doc_id never is
-    a component_id unless the whole component has none.
+    a component_id unless the whole component has none. ``spanning`` gives the
+    same result and suits corpora with very large groups of near copies.
     """
     prints = docs.select("doc_id", fingerprint("text").alias("fp")).checkpoint()
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("low"))
-    found = connected_components(fingerprint_links(classes.select("fp"), distance, segments, spanning=True))
+    found = connected_components(fingerprint_links(classes.select("fp"), distance, segments, spanning))
     members = classes.join(found, F.col("fp") == F.col("node"), "left").select(
         "fp", "low", F.coalesce("component", "fp").alias("component")
     )
