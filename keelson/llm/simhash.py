@@ -132,6 +132,8 @@ def fingerprint_links(
         ).alias("s"),
     ).select("fp", "s.*")
     each_once = F.col("a.fp") < F.col("b.fp")
+    # Spark takes the signed values to be as small as the plain ones and might
+    # broadcast them, though they have dozens of rows a value: merge joins it is.
     first = signed
     if spanning:
         heads = signed.groupBy("part", "bits").agg(F.min("fp").alias("head"))
@@ -151,7 +153,7 @@ def fingerprint_links(
         chain = differing.bitwiseAND(F.get(masks, F.col("a.start")))
         within = (F.bit_count(chain) <= budget) & within
     same = (F.col("a.part") == F.col("b.part")) & (F.col("a.bits") == F.col("b.bits"))
-    links = a.join(b, same & each_once & within).select(
+    links = a.join(b.hint("merge"), same & each_once & within).select(
         F.least("a.fp", "b.fp").alias("a"), F.greatest("a.fp", "b.fp").alias("b")
     )
     if spanning:

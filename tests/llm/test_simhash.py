@@ -6,6 +6,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
 from keelson.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicates, text_fingerprint
@@ -80,6 +81,14 @@ def test_a_large_group_gives_few_spanning_links(spark):
     assert len(found) == len(group) - 1
 
 
+def test_signed_values_are_never_broadcast(spark, capsys):
+    links = fingerprint_links(spark.range(1000).select(F.xxhash64("id").alias("fp")))
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_components_of_a_chain_a_star_and_a_circle(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(201, 200), (202, 201), (200, 202), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
