@@ -138,7 +138,7 @@ def fingerprint_links(
     if spanning:
         heads = signed.groupBy("part", "bits").agg(F.min("fp").alias("head"))
         close = F.bit_count(F.col("fp").bitwiseXOR(F.col("head"))) <= distance
-        signed = signed.join(heads, ["part", "bits"]).withColumn("close", close)
+        signed = signed.hint("merge").join(heads, ["part", "bits"]).withColumn("close", close)
         first = signed.where("not close")
         each_once = F.col("b.close") | each_once
     a, b = first.alias("a"), signed.alias("b")

@@ -81,8 +81,9 @@ def test_a_large_group_gives_few_spanning_links(spark):
     assert len(found) == len(group) - 1
 
 
-def test_signed_values_are_never_broadcast(spark, capsys):
-    links = fingerprint_links(spark.range(1000).select(F.xxhash64("id").alias("fp")))
+@pytest.mark.parametrize("spanning", [False, True])
+def test_signed_values_are_never_broadcast(spark, capsys, spanning):
+    links = fingerprint_links(spark.range(1000).select(F.xxhash64("id").alias("fp")), spanning=spanning)
     links.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan
