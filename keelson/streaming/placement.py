@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from keelson.operators.timeseries import DEFAULT_BUCKET, interpolate
+from keelson.operators.timeseries import DEFAULT_BUCKET, deal, interpolate
 from keelson.plans.racing import DRIVER
 from keelson.session import run_dir
 from keelson.sources.schemas import CAR_SAMPLES
@@ -95,7 +95,7 @@ def place(samples: DataFrame, minutes: DataFrame) -> DataFrame:
 def placement_batch(out: str, batch: DataFrame, epoch: int) -> None:
     spark = batch.sparkSession
     folder = f"{out}/samples/epoch={epoch}"
-    batch.distinct().write.mode("overwrite").partitionBy("season", "round_number").parquet(folder)
+    deal(batch, [*DRIVER, "session_time_us"], by_range=True).distinct().write.mode("overwrite").partitionBy("season", "round_number").parquet(folder)
     rounds = spark.read.schema(LOG).parquet(folder).select("season", "round_number").distinct()
     log = read_log(spark, f"{out}/samples", LOG, epoch, rounds).withColumns(
         {
@@ -103,6 +103,7 @@ def placement_batch(out: str, batch: DataFrame, epoch: int) -> None:
             "fresh": F.col("epoch") == epoch,
         }
     )
+    log = deal(log, MINUTE)
     table = placed_table(out)
     table.append(place(log, minutes_to_place(log)), epoch)
     table.maybe_compact(spark, epoch, COMPACT_EVERY)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from keelson.operators import timeseries
 from keelson.sources import read_table
 from keelson.sources.schemas import CAR_POSITIONS, CAR_SAMPLES
 from keelson.streaming import placement
@@ -93,3 +95,13 @@ def test_replayed_batch_changes_nothing(spark, odd, tmp_path):
     for _ in range(2):
         placement.placement_batch(out, cars, 0)
     assert placement.placed_table(out).read(spark).count() == cars.distinct().count()
+
+
+def test_many_samples_are_dealt_to_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(timeseries, "SAMPLES_PER_TASK", 50)
+    cars = _cars(spark, *range(0, 3600, 20)).withColumn("kind", F.lit(placement.CAR))
+    batch = cars.withColumns({"x": F.lit(None).cast("double"), "y": F.lit(None).cast("double")})
+    placement.placement_batch(str(tmp_path), batch, 0)
+    placed = spark.read.parquet(f"{tmp_path}/placed/changes/epoch=0")
+    assert placed.count() == 180
+    assert len(placed.inputFiles()) > 1
