@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from keelson.operators import timeseries
 from keelson.plans import racing as r
 from keelson.sources.schemas import CAR_POSITIONS, CAR_SAMPLES, RACE_LAPS
 from oracle import assert_matches_sql
@@ -120,3 +122,13 @@ def test_longest_gap_spans_chunks_and_single_time_is_null(spark):
     car = spark.createDataFrame(rows, "season long, round_number long, session string, driver string, session_time_us long, rpm double")
     found = {x.driver: (x.rows, x.repeats, x.null_rpm, x.max_gap_us, x.first_us, x.last_us) for x in r.telemetry_quality(car).collect()}
     assert found == {"a": (5, 1, 1, 199_999_990, 0, 200_000_005), "b": (1, 0, 0, None, 7, 7)}
+
+
+def test_samples_of_laps_are_dealt_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr(timeseries, "SAMPLES_PER_TASK", 50)
+    samples = spark.range(2000).select(F.lit("AAA").alias("driver"), (F.col("id") * 60_000_000).alias("t"))
+    laps = spark.createDataFrame([("AAA", 0, 2000 * 60_000_000)], "driver string, first long, last long")
+    inside = timeseries.interval_join(samples, laps, ["driver"], "t", "first", "last", distinct=True)
+    assert inside.count() == 2000
+    inside.explain()
+    assert " 40), REPARTITION_BY_NUM" in capsys.readouterr().out
