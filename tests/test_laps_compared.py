@@ -7,7 +7,8 @@ from itertools import combinations
 
 import pytest
 
-from keelson.plans.lap_comparison import lap_comparison, run_lap_comparison
+from keelson.operators import timeseries
+from keelson.plans.lap_comparison import lap_comparison, run_lap_comparison, travelled
 from keelson.plans.pace_changes import even_runs, pace_changes, run_pace_changes
 from keelson.plans.racing import DRIVER, driver_fastest_laps
 from keelson.sources import read_table
@@ -109,3 +110,10 @@ def test_pace_changes(spark, sf001, odd):
     for root in (sf001, odd):
         timed = read_table(spark, root, "race_laps").where("lap_time_us is not null").count()
         assert run_pace_changes(spark, root).agg({"laps": "sum"}).first()[0] == timed
+
+
+def test_samples_of_fastest_laps_are_dealt_by_their_number(spark, sf001, monkeypatch, capsys):
+    monkeypatch.setattr(timeseries, "SAMPLES_PER_TASK", 100)
+    laps, car = read_table(spark, sf001, "race_laps"), read_table(spark, sf001, "car_samples")
+    travelled(driver_fastest_laps(laps), car).explain()
+    assert f"{-(-car.count() // 100)}), REPARTITION_BY_NUM" in capsys.readouterr().out
