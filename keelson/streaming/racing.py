@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType, Tim
 from pyspark.sql.utils import AnalysisException
 
 from keelson.functions import exact_mean, whole_minute
+from keelson.operators.timeseries import deal
 from keelson.plans.racing import DRIVER
 from keelson.session import run_dir
 from keelson.sources.schemas import CAR_SAMPLES, RACE_LAPS
@@ -85,7 +86,7 @@ def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
     # Reads inside a micro-batch use the batch's own session.
     spark = batch.sparkSession
     epoch_dir = f"{out}/samples/epoch={epoch}"
-    batch.distinct().write.mode("overwrite").partitionBy("season", "round_number").parquet(epoch_dir)
+    deal(batch, [*DRIVER, "session_time_us"], by_range=True).distinct().write.mode("overwrite").partitionBy("season", "round_number").parquet(epoch_dir)
     # What the batch touched is read back from the folder just written, so the
     # source files are read once and later steps start from durable data.
     written = spark.read.schema(CAR_SAMPLES).parquet(epoch_dir)
@@ -98,7 +99,7 @@ def minutes_batch(out: str, batch: DataFrame, epoch: int) -> None:
     start, end = (F.lit(str(minute)).cast("timestamp_ntz") for minute in (first, last))
     span = (F.col("sample_time") >= start) & (F.col("sample_time") < end + F.expr("interval 1 minute"))
     log = read_log(spark, f"{out}/samples", CAR_SAMPLES, epoch, rounds).where(span).withColumn("minute", _minute())
-    affected = log.join(touched, MINUTE_KEYS, "left_semi").drop("minute", "epoch").distinct()
+    affected = deal(log.drop("epoch"), MINUTE_KEYS).join(touched, MINUTE_KEYS, "left_semi").distinct()
     table = minute_table(out)
     table.append(minute_totals(affected), epoch)
     table.maybe_compact(spark, epoch, COMPACT_EVERY)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.operators import timeseries
 from keelson.sources import read_table
 from keelson.streaming import delivery, music, placement, racing, store
 from oracle import assert_matches_sql
@@ -130,3 +132,13 @@ def test_hourly_totals_follow_a_correction_into_another_hour(spark, tmp_path):
         result = delivery.run_hourly(spark, str(tmp_path / "landing"), out, max_files=1)
     got = sorted((r.hour_start.hour, r.orders, r.revenue, r.delayed) for r in result.collect())
     assert got == [(11, 1, 50, 0), (12, 1, 70, 0)]
+
+
+def test_many_samples_of_a_batch_are_dealt_to_several_tasks(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(timeseries, "SAMPLES_PER_TASK", 1000)
+    batch = read_table(spark, sf001, "car_samples")
+    racing.minutes_batch(str(tmp_path), batch, 0)
+    log = spark.read.parquet(f"{tmp_path}/samples/epoch=0")
+    assert log.count() == batch.distinct().count()
+    tasks = {re.search(r"part-(\d+)", name)[1] for name in log.inputFiles()}
+    assert len(tasks) > 5
