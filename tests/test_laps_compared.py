@@ -112,8 +112,10 @@ def test_pace_changes(spark, sf001, odd):
         assert run_pace_changes(spark, root).agg({"laps": "sum"}).first()[0] == timed
 
 
-def test_samples_of_fastest_laps_are_dealt_by_their_number(spark, sf001, monkeypatch, capsys):
-    monkeypatch.setattr(timeseries, "SAMPLES_PER_TASK", 100)
-    laps, car = read_table(spark, sf001, "race_laps"), read_table(spark, sf001, "car_samples")
-    travelled(driver_fastest_laps(laps), car).explain()
-    assert f"{-(-car.count() // 100)}), REPARTITION_BY_NUM" in capsys.readouterr().out
+def test_samples_of_fastest_laps_are_dealt_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr(timeseries, "SAMPLES_PER_TASK", 10)
+    laps = spark.createDataFrame([lap("AAA", 1, 0, 400, time=400)], RACE_LAPS)
+    known = {"season": 2021, "round_number": 1, "session": "Q", "driver": "AAA", "speed": 200.0}
+    rows = [tuple((known | {"session_time_us": i * 1_000_000}).get(c) for c in CAR_SAMPLES.names) for i in range(400)]
+    travelled(driver_fastest_laps(laps), spark.createDataFrame(rows, CAR_SAMPLES)).explain()
+    assert " 40), REPARTITION_BY_NUM" in capsys.readouterr().out

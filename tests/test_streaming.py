@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import timeseries
 from keelson.sources import read_table
+from keelson.sources.schemas import CAR_SAMPLES
 from keelson.streaming import delivery, music, placement, racing, store
 from oracle import assert_matches_sql
 
@@ -134,11 +136,13 @@ def test_hourly_totals_follow_a_correction_into_another_hour(spark, tmp_path):
     assert got == [(11, 1, 50, 0), (12, 1, 70, 0)]
 
 
-def test_many_samples_of_a_batch_are_dealt_to_several_tasks(spark, sf001, tmp_path, monkeypatch):
-    monkeypatch.setattr(timeseries, "SAMPLES_PER_TASK", 1000)
-    batch = read_table(spark, sf001, "car_samples")
-    racing.minutes_batch(str(tmp_path), batch, 0)
+def test_many_samples_of_a_batch_are_dealt_to_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(timeseries, "SAMPLES_PER_TASK", 100)
+    known = {"season": 2021, "round_number": 1, "session": "Q", "driver": "AAA", "speed": 200.0}
+    times = [{"session_time_us": i * 1_000_000, "sample_time": datetime(2021, 5, 2, 15, i // 60, i % 60)} for i in range(2000)]
+    rows = [tuple((known | time).get(c) for c in CAR_SAMPLES.names) for time in times]
+    racing.minutes_batch(str(tmp_path), spark.createDataFrame(rows, CAR_SAMPLES), 0)
     log = spark.read.parquet(f"{tmp_path}/samples/epoch=0")
-    assert log.count() == batch.distinct().count()
+    assert log.count() == 2000
     tasks = {re.search(r"part-(\d+)", name)[1] for name in log.inputFiles()}
     assert len(tasks) > 5
