@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.timeseries import interval_join
+from keelson.operators.timeseries import deal, interval_join
 from keelson.plans.racing import DRIVER, LAP, SESSION, driver_fastest_laps
 from keelson.sources import read_table
 
@@ -19,7 +19,8 @@ def travelled(fast: DataFrame, car: DataFrame) -> DataFrame:
     it. Exact repeats count once, other samples of the same moment by their mean.
     """
     inside = interval_join(car, fast, DRIVER, "session_time_us", "lap_start_time_us", "time_us", distinct=True)
-    moments = inside.groupBy(*LAP, *BOUNDS, "session_time_us").agg(F.avg("speed").alias("speed"))
+    # A sample lies in one fastest lap at most, so there are no more of these than of all samples.
+    moments = deal(inside, LAP, part_of=car).groupBy(*LAP, *BOUNDS, "session_time_us").agg(F.avg("speed").alias("speed"))
     lap = Window.partitionBy(*LAP).orderBy("session_time_us")
     start = F.when(F.row_number().over(lap) == 1, F.col("lap_start_time_us")).otherwise(F.col("session_time_us"))
     later = F.lead("session_time_us").over(lap)

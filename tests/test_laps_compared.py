@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.operators import timeseries
 from keelson.plans.lap_comparison import lap_comparison, run_lap_comparison, travelled
@@ -119,3 +120,13 @@ def test_samples_of_fastest_laps_are_dealt_by_their_number(spark, monkeypatch, c
     rows = [tuple((known | {"session_time_us": i * 1_000_000}).get(c) for c in CAR_SAMPLES.names) for i in range(400)]
     travelled(driver_fastest_laps(laps), spark.createDataFrame(rows, CAR_SAMPLES)).explain()
     assert " 40), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_laps_are_dealt_to_tasks_by_the_number_of_samples(spark, monkeypatch):
+    monkeypatch.setattr(timeseries, "SAMPLES_PER_TASK", 10)
+    drivers = [f"D{i}" for i in range(40)]
+    laps = spark.createDataFrame([lap(d, 1, 0, 10, 10) for d in drivers], RACE_LAPS)
+    car = spark.createDataFrame([sample(d, t, 100) for d in drivers for t in range(10)], CAR_SAMPLES)
+    held = travelled(driver_fastest_laps(laps), car).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in held) == 400
+    assert len(held) > 10
