store_dashboard_totals: count orders and customers without repeating them 16 times

Symptom: The totals spilled to disk, as each order was repeated for all 16 subsets of the breakdown, and again for each of the two distinct counts, before a shuffle.
Evidence: Over 5 million lines, two stages spilled 25.3 GB from memory (912 MB on disk); over 500,000 lines, 5.6 million rows (242 of 254 MB) were shuffled for the distinct counts.
Fix: Collect the few groups that each order or customer has lines in, then count it once in each total of these groups; sums are added up by group first.
Effect: at 1 GB of input CPU 747 -> 332 s, shuffle 1.03 -> 0.09 GB, spill 0.50 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 927 -> 68 MB; at 6 GB of input CPU 4896 -> 1058 s, shuffle 6.66 -> 0.62 GB, spill 4.16 -> 0.00 GB, read 0.56 -> 0.69 GB, longest task 312 -> 45 s, peak JVM execution memory of a task 3911 -> 68 MB; with hot keys, at 1 GB of input CPU 915 -> 310 s, shuffle 1.03 -> 0.09 GB, spill 0.50 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 55 -> 10 s, peak JVM execution memory of a task 927 -> 68 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import exact_sum, parse_date
@@ -18,30 +21,42 @@ def dashboard_totals(lines: DataFrame) -> DataFrame:
 
     level names the columns a row is broken down by, in their order; the others
     are null. A null inside the breakdown, as the year of a date that does not
-    parse, is a value like any other. Lines of an order are summed up first, so
-    only orders are repeated for the subsets.
+    parse, is a value like any other. An order or customer is first brought down
+    to the few groups it has lines in, and then counts once in each total of these.
     """
-    orders = (
-        lines.withColumn("order_year", F.year(parse_date("order_date")))
-        .groupBy(*BREAKDOWN, "order_id", "customer_id")
-        .agg(*[F.sum(F.col(c).cast("decimal(28,6)")).alias(c) for c in ("sales", "profit")], F.sum("quantity").alias("quantity"))
+    lines = lines.withColumn("order_year", F.year(parse_date("order_date")))
+    group = F.struct(*BREAKDOWN)
+    sums = lines.groupBy(*BREAKDOWN).agg(
+        *[F.sum(F.col(c).cast("decimal(28,6)")).alias(c) for c in ("sales", "profit")], F.sum("quantity").alias("quantity")
     )
-    # The grouping number has a bit for every column, the first one highest, set where a row is not broken down by it.
-    used = [F.when(F.col("_outside").bitwiseAND(1 << (len(BREAKDOWN) - 1 - i)) == 0, F.lit(c)) for i, c in enumerate(BREAKDOWN)]
+    ids = lines.unpivot(BREAKDOWN, ["order_id", "customer_id"], "kind", "id").where(F.col("id").isNotNull())
+    counted = ids.groupBy("kind", "id").agg(F.collect_set(group).alias("groups"))
+    parts = sums.withColumn("groups", F.array(group)).drop(*BREAKDOWN).unionByName(counted.drop("id"), allowMissingColumns=True)
+    subsets = [used for size in range(len(BREAKDOWN) + 1) for used in combinations(BREAKDOWN, size)]
+    totals = F.flatten(F.array(*[_totals(lines, used) for used in subsets]))
     return (
-        orders.cube(*BREAKDOWN)
+        parts.select("kind", "sales", "profit", "quantity", F.inline(totals))
+        .groupBy("level", *BREAKDOWN)
         .agg(
-            F.grouping_id().alias("_outside"),
             exact_sum("sales").alias("sales"),
             exact_sum("profit").alias("profit"),
             F.sum("quantity").alias("quantity"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.count_if(F.col("kind") == "order_id").alias("orders"),
+            F.count_if(F.col("kind") == "customer_id").alias("customers"),
         )
-        .select(F.concat_ws(",", *used).alias("level"), *BREAKDOWN, "sales", "profit", "quantity", "orders", "customers")
     )
 
 
+def _totals(lines: DataFrame, used: Sequence[str]) -> Column:
+    """The totals over the columns ``used`` that the column ``groups`` adds to, each once."""
+
+    def total(group: Column) -> Column:
+        values = [group[c] if c in used else F.lit(None).cast(lines.schema[c].dataType) for c in BREAKDOWN]
+        return F.struct(F.lit(",".join(used)).alias("level"), *[value.alias(c) for c, value in zip(BREAKDOWN, values)])
+
+    return F.array_distinct(F.transform("groups", total))
+
+
 def run_dashboard_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the totals as a table under ``out`` for a dashboard to read, and return it."""
     totals = dashboard_totals(read_table(spark, root, "store_orders"))
