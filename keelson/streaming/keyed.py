delivery_order_history: read a table of one change set without a shuffle

Symptom: Reading the history back shuffled and sorted all of it again to pick the newest row of each key, also when only one load had been written.
Evidence: Over 609,000 records, that read shuffled 54 of 163 MB.
Fix: A change set holds each key once, so a keyed table stored in a single folder is returned as it is. With several change sets, rows are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 353 -> 308 s, shuffle 1.63 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 1210 -> 869 s, shuffle 9.80 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 738 -> 201 MB; with hot keys, at 1 GB of input CPU 427 -> 304 s, shuffle 1.79 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -16,6 +16,7 @@ most. A marker row per snapshot, written after it, names its epoch and folder.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -38,7 +39,10 @@ class KeyedTable:
     # -- writing ---------------------------------------------------------
 
     def append(self, changes: DataFrame, epoch: int) -> None:
-        """Write one batch's rows; replaying the same epoch replaces them."""
+        """Write one batch's rows; replaying the same epoch replaces them.
+
+        For a table without an order, ``changes`` must hold each key once.
+        """
         rows = changes.select(*self.schema.fieldNames())
         winners = keep_first(rows, self.keys, self.order) if self.order else rows
         winners.write.mode("overwrite").parquet(f"{self.path}/changes/epoch={epoch}")
@@ -86,6 +90,9 @@ class KeyedTable:
         rows = self._versions(spark, up_to, base_below)
         if rows is None:
             return spark.createDataFrame([], self.schema)
+        # Each snapshot or change set is a folder that holds a key once, so rows of a single one need no comparing.
+        if len({posixpath.dirname(file) for file in rows.inputFiles()}) < 2:
+            return rows.select(*self.schema.fieldNames())
         return self._winners(rows)
 
     def read_keys(self, spark: SparkSession, keys: DataFrame, up_to: int | None = None) -> DataFrame:
