delivery_order_history: drop repeats and number versions in one shuffle

Symptom: Records were shuffled by all their columns to drop repeats, and then again by order to number the versions.
Evidence: Over 609,000 records, the two shuffles wrote 53 and 55 MB.
Fix: Shuffle by order first. One sort by order, time and values then serves both dropping repeats and numbering.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 353 -> 308 s, shuffle 1.63 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 1210 -> 869 s, shuffle 9.80 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 738 -> 201 MB; with hot keys, at 1 GB of input CPU 427 -> 304 s, shuffle 1.79 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from keelson.operators.dedupe import keep_first
 from keelson.session import run_dir
 from keelson.sources import read_table
 from keelson.sources.schemas import DELIVERY_ORDERS
@@ -36,22 +37,21 @@ def history_table(out: str) -> KeyedTable:
 
 def versions(records: DataFrame) -> DataFrame:
     """The distinct records of each order as numbered versions, oldest first."""
+    # Repeats are dropped in the partitions and order that numbering needs anyway, so records are shuffled and sorted once.
+    records = records.select("order_id", "ingested_at", *DETAILS).repartition("order_id")
+    distinct = keep_first(records, records.columns, [F.col("ingested_at")])
     # Records that arrived together are ordered by their values, so reruns number them alike.
     by_time = Window.partitionBy("order_id").orderBy("ingested_at", *DETAILS)
     number, later = F.row_number().over(by_time), F.lead("ingested_at").over(by_time)
     changed = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(by_time)), F.lit(c)) for c in DETAILS]
-    return (
-        records.select(*DELIVERY_ORDERS.names)
-        .distinct()
-        .select(
-            "order_id",
-            number.cast("bigint").alias("version"),
-            F.col("ingested_at").alias("valid_from"),
-            later.alias("valid_to"),
-            F.lead(F.lit(True)).over(by_time).isNull().alias("is_current"),
-            F.when(number > 1, F.concat_ws(",", *changed)).alias("changed_columns"),
-            *DETAILS,
-        )
+    return distinct.select(
+        "order_id",
+        number.cast("bigint").alias("version"),
+        F.col("ingested_at").alias("valid_from"),
+        later.alias("valid_to"),
+        F.lead(F.lit(True)).over(by_time).isNull().alias("is_current"),
+        F.when(number > 1, F.concat_ws(",", *changed)).alias("changed_columns"),
+        *DETAILS,
     )
 
 

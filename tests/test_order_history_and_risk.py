@@ -43,6 +43,21 @@ def test_several_loads_give_the_history_of_one(spark, tmp_path):
     }
 
 
+def test_repeated_and_empty_records_of_an_order_without_id(spark):
+    empty, late = (None,) * 12, (None,) * 11 + (DAY,)
+    rows = [late, empty, record("o1", 1), late, empty, record("o1", 1), record("o1", 1, feedback="cold")]
+    found = order_history.versions(spark.createDataFrame(rows, DELIVERY_ORDERS)).collect()
+    assert sorted((r.order_id or "", r.version, r.valid_from, r.is_current, r.changed_columns) for r in found) == [
+        ("", 1, None, False, None), ("", 2, DAY, True, ""),
+        ("o1", 1, DAY + dt.timedelta(days=1), False, None), ("o1", 2, DAY + dt.timedelta(days=1), True, "customer_feedback"),
+    ]
+
+
+def test_records_are_shuffled_and_sorted_once(spark):
+    plan = order_history.versions(spark.createDataFrame([record("o1", 1)], DELIVERY_ORDERS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+
+
 def test_runs_over_parts_of_a_table_equal_one_over_all(spark, sf001, tmp_path):
     table = spark.read.parquet(f"{sf001}/delivery_orders.parquet")
     for number in range(2):
