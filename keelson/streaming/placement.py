@@ -96,14 +96,17 @@ def placement_batch(out: str, batch: DataFrame, epoch: int) -> None:
     spark = batch.sparkSession
     folder = f"{out}/samples/epoch={epoch}"
     deal(batch, [*DRIVER, "session_time_us"], by_range=True).distinct().write.mode("overwrite").partitionBy("season", "round_number").parquet(folder)
-    rounds = spark.read.schema(LOG).parquet(folder).select("season", "round_number").distinct()
-    log = read_log(spark, f"{out}/samples", LOG, epoch, rounds).withColumns(
+    # One look at the new files, without their columns, gives the rounds they touch and the number of new samples.
+    sizes = spark.read.schema(LOG).parquet(folder).groupBy("season", "round_number").count()
+    rounds = sizes.collect()
+    new = sum(r["count"] for r in rounds)
+    log = read_log(spark, f"{out}/samples", LOG, epoch, spark.createDataFrame(rounds, sizes.schema)).withColumns(
         {
             "span": F.floor(F.col("session_time_us") / DEFAULT_BUCKET),
             "fresh": F.col("epoch") == epoch,
         }
     )
-    log = deal(log, MINUTE)
+    log = deal(log, MINUTE, part_of=log.where(~F.col("fresh")), known=new)
     table = placed_table(out)
     table.append(place(log, minutes_to_place(log)), epoch)
     table.maybe_compact(spark, epoch, COMPACT_EVERY)

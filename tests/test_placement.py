@@ -105,3 +105,23 @@ def test_many_samples_are_dealt_to_several_tasks(spark, tmp_path, monkeypatch):
     placed = spark.read.parquet(f"{tmp_path}/placed/changes/epoch=0")
     assert placed.count() == 180
     assert len(placed.inputFiles()) > 1
+
+
+def test_batch_without_samples_leaves_the_table_empty(spark, tmp_path):
+    placement.placement_batch(str(tmp_path), spark.createDataFrame([], placement.LOG), 0)
+    assert placement.placed_table(str(tmp_path)).read(spark).collect() == []
+
+
+def test_new_samples_are_not_counted_again_in_the_log(spark, tmp_path, monkeypatch):
+    counted = []
+
+    def deal(samples, keys, **how):
+        if keys == placement.MINUTE:
+            counted.append((how["part_of"].count(), how["known"]))
+        return timeseries.deal(samples, keys, **how)
+
+    monkeypatch.setattr(placement, "deal", deal)
+    for epoch, seconds in enumerate([(1, 2, 2, 3), (3, 4)]):
+        batch = _cars(spark, *seconds).selectExpr("*", "'car' kind", "double(null) x", "double(null) y")
+        placement.placement_batch(str(tmp_path), batch.select(placement.LOG.fieldNames()), epoch)
+    assert counted == [(0, 3), (3, 2)]
